@@ -34,6 +34,12 @@ class ForecastConfig:
     boost_iterations: int = 45
     boost_depth: int = 6
     seed: int = 42
+    # Histogram bins per input of the tree models. Heavy-tailed inputs (stock
+    # on spike days) need fine bins, or ordinary high days share a bin, and a
+    # leaf, with rare spikes.
+    tree_bins: int = 1024
+    # Memory per task for the tree learners' split statistics.
+    tree_memory_mb: int = 128
     # Name of the model reported as the baseline in the leaderboard.
     baseline_model: str = "linear_regression"
     # Label for a missing category in category totals.
