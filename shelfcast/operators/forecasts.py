@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,8 +37,11 @@ def add_band(
     )
 
 
-def to_forecasts(scored: DataFrame, model: str, prediction: str = "prediction") -> DataFrame:
-    """The published forecast table: text date, ids, category, rounded forecast, band, model."""
+def to_forecasts(scored: DataFrame, model: str | Column, prediction: str = "prediction") -> DataFrame:
+    """The published forecast table: text date, ids, category, rounded forecast, band, model.
+
+    ``model`` is a model name, or a column holding it.
+    """
     banded = add_band(scored, prediction)
     return banded.select(
         F.date_format("date", "yyyy-MM-dd").alias("date"),
@@ -48,7 +51,7 @@ def to_forecasts(scored: DataFrame, model: str, prediction: str = "prediction")
         "forecast_units",
         "lower",
         "upper",
-        F.lit(model).alias("model"),
+        (model if isinstance(model, Column) else F.lit(model)).alias("model"),
     )
 
 

@@ -27,7 +27,9 @@ WRITE_OPTIONS = {
 READ_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
-    "nullValue": "",
+    # An unquoted empty field is already read as null; a marker that never
+    # occurs keeps a quoted empty field as empty text.
+    "nullValue": "\u0000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
