@@ -49,7 +49,7 @@ latest_weather AS (
 CLEAN_PROMOTIONS = f"""
 clean_promotions AS (
   SELECT date, product_id, max(promo_active) AS promo_active, max(discount) AS discount,
-         arg_min(promo_type, (discount IS NULL, -discount, promo_type IS NULL, promo_type)) AS promo_type
+         arg_min_null(promo_type, (discount IS NULL, -discount, promo_type IS NULL, promo_type)) AS promo_type
   FROM (SELECT {iso('promo_date')} AS date, product_id, promo_active, discount, lower(trim(promo_type)) AS promo_type
         FROM product_promos)
   WHERE date IS NOT NULL
