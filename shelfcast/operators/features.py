@@ -18,7 +18,9 @@ from shelfcast.config import DEFAULTS
 from shelfcast.functions.dates import day_of_week, weekend_flag
 from shelfcast.operators import cleaning, enrich
 
-SERIES_WINDOW = Window.partitionBy("store_id", "product_id").orderBy("date")
+def series_window():
+    """Rows of one (store, product) series in date order."""
+    return Window.partitionBy("store_id", "product_id").orderBy("date")
 
 # Value each feature takes when it is missing, before modelling.
 FILL_DEFAULTS = {
@@ -56,14 +58,14 @@ FEATURE_COLUMNS = (
 
 def add_lag(df: DataFrame, col: str = "units_sold", n: int = DEFAULTS.lag_rows, name: str = "units_lag_7") -> DataFrame:
     """Value of ``col`` ``n`` rows earlier in the series; null on the first ``n`` rows."""
-    return df.withColumn(name, F.lag(col, n).over(SERIES_WINDOW))
+    return df.withColumn(name, F.lag(col, n).over(series_window()))
 
 
 def add_trailing_mean(
     df: DataFrame, col: str = "units_sold", n: int = DEFAULTS.mean_rows, name: str = "units_mean_7"
 ) -> DataFrame:
     """Mean of the non-null ``col`` over up to ``n`` previous rows, the current row excluded."""
-    return df.withColumn(name, F.avg(col).over(SERIES_WINDOW.rowsBetween(-n, -1)))
+    return df.withColumn(name, F.avg(col).over(series_window().rowsBetween(-n, -1)))
 
 
 def add_calendar(df: DataFrame, date: str = "date") -> DataFrame:
