@@ -1,16 +1,17 @@
 """One trustworthy row per key from feeds that repeat, correct and re-send rows.
 
-All "pick one row per key" steps are grouped aggregations with ``min_by`` over
-an ordering struct. Spark runs them as a partial aggregation before the
-shuffle and a final one after it, so a key that is delivered many times is
-collapsed on the map side: a hot group of copies never lands whole in one task.
+"Pick one row per key" is ``row_number() = 1`` over the key. Spark plans it
+with a group limit on each side of the shuffle: every map task keeps only its
+best row per key before anything is exchanged, so a key that is delivered
+many times is collapsed on the map side and a hot group of copies never lands
+whole in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import iso_date
@@ -21,32 +22,29 @@ SERIES_KEY = ("store_id", "product_id")
 
 
 def desc(c: Column | str) -> Column:
-    """Ordering term for 'largest first' in :func:`pick_one`, nulls last."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.struct(col.isNull(), -col)
+    """Ordering term for 'largest first', nulls last."""
+    return (F.col(c) if isinstance(c, str) else c).desc_nulls_last()
 
 
 def asc(c: Column | str) -> Column:
-    """Ordering term for 'smallest first' in :func:`pick_one`, nulls last."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.struct(col.isNull(), col)
+    """Ordering term for 'smallest first', nulls last."""
+    return (F.col(c) if isinstance(c, str) else c).asc_nulls_last()
 
 
 def latest(ts: Column | str) -> Column:
     """Ordering term for 'latest timestamp first', nulls last."""
-    col = F.col(ts) if isinstance(ts, str) else ts
-    return desc(F.unix_micros(col))
+    return desc(ts)
 
 
 def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep, per key, the whole row that sorts first by ``order``.
 
-    ``order`` terms come from :func:`asc`, :func:`desc` and :func:`latest`.
-    Output columns keep the input order.
+    ``order`` terms come from :func:`asc`, :func:`desc` and :func:`latest`
+    and should end in a unique column, so the choice never depends on row
+    order. Output columns keep the input order.
     """
-    rest = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), F.struct(*order)).alias("_row"))
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*df.columns)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
 def dedupe_records(sales: DataFrame) -> DataFrame:
@@ -123,7 +121,9 @@ def clean_promotions(promos: DataFrame) -> DataFrame:
     return rows.groupBy("date", "product_id").agg(
         F.max("promo_active").alias("promo_active"),
         F.max("discount").alias("discount"),
-        F.min_by("promo_type", F.struct(desc("discount"), asc("promo_type"))).alias("promo_type"),
+        F.min_by("promo_type", F.struct(F.col("discount").isNull(), -F.col("discount"), F.col("promo_type").isNull(), F.col("promo_type"))).alias(
+            "promo_type"
+        ),
     )
 
 
@@ -136,6 +136,8 @@ def clean_city_events(events: DataFrame) -> DataFrame:
         iso_date("event_date").alias("date"), "city", "event_name", "event_impact"
     ).where(F.col("date").isNotNull())
     return rows.groupBy("date", "city").agg(
-        F.min_by("event_name", F.struct(desc("event_impact"), asc("event_name"))).alias("event_name"),
+        F.min_by(
+            "event_name", F.struct(F.col("event_impact").isNull(), -F.col("event_impact"), F.col("event_name").isNull(), F.col("event_name"))
+        ).alias("event_name"),
         F.max("event_impact").alias("event_impact"),
     )

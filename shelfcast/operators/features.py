@@ -105,11 +105,21 @@ def joined_features(
     return add_weekend(add_calendar(sales_features(joined)))
 
 
-def build_features(sales: DataFrame, weather: DataFrame, promos: DataFrame, events: DataFrame) -> DataFrame:
-    """The model's feature table from the raw feeds, one row per current sale."""
-    current = cleaning.current_sales(
-        sales, columns=["city", "category", "units_sold", "unit_price", "stock"]
-    )
+# Sales columns the feature table carries through the current-state dedupe.
+FEATURE_SALES_COLUMNS = ("city", "category", "units_sold", "unit_price", "stock")
+
+
+def feature_sales(sales: DataFrame) -> DataFrame:
+    """Current sales with the columns the feature table needs.
+
+    Jobs that also need stock levels reuse this frame, so Spark computes the
+    dedupe once and reuses its shuffle for both.
+    """
+    return cleaning.current_sales(sales, columns=list(FEATURE_SALES_COLUMNS))
+
+
+def features_from_current(current: DataFrame, weather: DataFrame, promos: DataFrame, events: DataFrame) -> DataFrame:
+    """The feature table from current sales and the raw covariate feeds."""
     joined = joined_features(
         current,
         cleaning.latest_weather(weather),
@@ -119,6 +129,11 @@ def build_features(sales: DataFrame, weather: DataFrame, promos: DataFrame, even
     return fill_defaults(joined).select(*FEATURE_COLUMNS)
 
 
+def build_features(sales: DataFrame, weather: DataFrame, promos: DataFrame, events: DataFrame) -> DataFrame:
+    """The model's feature table from the raw feeds, one row per current sale."""
+    return features_from_current(feature_sales(sales), weather, promos, events)
+
+
 def time_split(df: DataFrame, cutoff: dt.date = DEFAULTS.cutoff, date: str = "date") -> tuple[DataFrame, DataFrame]:
     """Training rows dated before ``cutoff`` and test rows from it on; null dates in neither.
 

@@ -18,27 +18,35 @@ def current(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
     return cleaning.current_sales(sales(spark, base_dir), columns=columns)
 
 
-def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return features.build_features(
-        read_feed(spark, base_dir, "store_sales"),
+def feature_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current sales with the feature table's columns (stock included)."""
+    return features.feature_sales(sales(spark, base_dir))
+
+
+def feature_table(spark: SparkSession, base_dir: str, current_rows: DataFrame | None = None) -> DataFrame:
+    return features.features_from_current(
+        feature_sales(spark, base_dir) if current_rows is None else current_rows,
         read_feed(spark, base_dir, "store_weather"),
         read_feed(spark, base_dir, "product_promos"),
         read_feed(spark, base_dir, "city_events"),
     )
 
 
-def trailing_mean_scored(spark: SparkSession, base_dir: str) -> DataFrame:
+def trailing_mean_scored(spark: SparkSession, base_dir: str, current_rows: DataFrame | None = None) -> DataFrame:
     """Feature rows from the cutoff on, predicted by the trailing mean."""
-    return forecasts.trailing_mean_forecast(feature_table(spark, base_dir), DEFAULTS.cutoff)
+    return forecasts.trailing_mean_forecast(feature_table(spark, base_dir, current_rows), DEFAULTS.cutoff)
 
 
-def forecast_table(spark: SparkSession, base_dir: str) -> DataFrame:
+def forecast_table(spark: SparkSession, base_dir: str, current_rows: DataFrame | None = None) -> DataFrame:
     """The published forecast table from the trailing-mean forecaster."""
-    return forecasts.to_forecasts(trailing_mean_scored(spark, base_dir), "trailing_mean")
+    return forecasts.to_forecasts(trailing_mean_scored(spark, base_dir, current_rows), "trailing_mean")
 
 
 def recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Recommendations from the trailing-mean forecasts and the stock history."""
-    return replenish.replenish(
-        forecast_table(spark, base_dir), current(spark, base_dir, columns=["stock"])
-    )
+    """Recommendations from the trailing-mean forecasts and the stock history.
+
+    Forecasts and stock levels come from one current-sales frame, so the
+    sales are scanned and deduplicated once.
+    """
+    cur = feature_sales(spark, base_dir)
+    return replenish.replenish(forecast_table(spark, base_dir, cur), cur)

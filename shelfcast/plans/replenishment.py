@@ -43,15 +43,19 @@ def stock_level(spark: SparkSession, base_dir: str) -> DataFrame:
     return replenish.stock_level(common.current(spark, base_dir, columns=["stock"]), "max")
 
 
+def _demand_and_stock(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    cur = common.feature_sales(spark, base_dir)
+    demand = replenish.horizon_demand(common.forecast_table(spark, base_dir, cur), DEFAULTS.horizon_days)
+    return demand, replenish.stock_level(cur, "max")
+
+
 def latest_stock_level(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stock per series as the value on the latest dated row with a known stock."""
     return replenish.stock_level(common.current(spark, base_dir, columns=["stock"]), "latest")
 
 
 def _demand_with_stock(spark: SparkSession, base_dir: str) -> DataFrame:
-    demand = replenish.horizon_demand(common.forecast_table(spark, base_dir), DEFAULTS.horizon_days)
-    stock = replenish.stock_level(common.current(spark, base_dir, columns=["stock"]), "max")
-    return replenish.with_stock(demand, stock)
+    return replenish.with_stock(*_demand_and_stock(spark, base_dir))
 
 
 def join_stock(spark: SparkSession, base_dir: str) -> DataFrame:
