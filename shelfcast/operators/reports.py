@@ -27,19 +27,27 @@ def _cols(order: Sequence[Column | str]) -> list[Column]:
 def add_position(df: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
     """Numbers all rows 1, 2, ... in ``order`` without a single-task window.
 
-    ``order`` should be a total order (end with key columns) so the numbering
-    is stable.
+    The global sort range-partitions the rows and sorts each partition; a
+    row's place inside its partition comes from ``monotonically_increasing_id``
+    (partition id in the upper bits, row index in the lower ones), and the
+    rows of earlier partitions, counted per partition, give its offset. Both
+    branches read the same sort shuffle, which Spark reuses. ``order`` should
+    be a total order (end with key columns) so the numbering is stable.
     """
     order = _cols(order)
-    sorted_rows = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
-    local = sorted_rows.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    sorted_rows = df.orderBy(*order).select(
+        "*",
+        F.spark_partition_id().alias("_pid"),
+        (F.monotonically_increasing_id() - (F.spark_partition_id().cast("long") * F.lit(1 << 33))).alias("_idx"),
+    )
     counts = sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_off",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_pid", "_off")
-    numbered = local.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_off") + F.col("_rn")).cast("int"))
-    return numbered.drop("_pid", "_rn", "_off")
+    # One row per partition, so ordering all of them in one window is cheap.
+    offsets = counts.select(
+        "_pid",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+    )
+    numbered = sorted_rows.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_off") + F.col("_idx") + 1).cast("int"))
+    return numbered.drop("_pid", "_idx", "_off")
 
 
 def page(df: DataFrame, order: Sequence[Column | str], limit: int, name: str | None = "position") -> DataFrame:
