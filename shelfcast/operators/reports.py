@@ -167,3 +167,13 @@ def reorder_order(by_priority: bool = False) -> list[Column]:
 def product_timeline(forecasts: DataFrame) -> DataFrame:
     """Forecast units per date and product, summed over stores."""
     return forecasts.groupBy("date", "product_id").agg(F.sum("forecast_units").cast("double").alias("forecast_units"))
+
+
+def store_reorder_summary(recs: DataFrame, labels: tuple[str, str, str] = DEFAULTS.priority_labels) -> DataFrame:
+    """Per store: series planned, series to reorder, units to reorder and urgent series."""
+    return recs.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("series"),
+        F.count(F.when(F.col("reorder_units") > 0, 1)).alias("series_to_reorder"),
+        F.coalesce(F.sum("reorder_units"), F.lit(0.0)).alias("units_to_reorder"),
+        F.count(F.when(F.col("priority") == labels[0], 1)).alias("urgent_series"),
+    )

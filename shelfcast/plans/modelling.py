@@ -247,3 +247,16 @@ FROM origins o LEFT JOIN scored s USING (origin) GROUP BY o.origin
 def recursive_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fourteen days past the data per series, each day's trailing mean fed back as history."""
     return backtest.recursive_mean_forecast(common.current(spark, base_dir, columns=["units_sold"]))
+
+
+def category_forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holdout error of the trailing-mean forecast per category, with its bias."""
+    return evaluate.accuracy_by(_trailing_mean_test(spark, base_dir), "category")
+
+
+CATEGORY_FORECAST_ACCURACY_SQL = f"""
+WITH {sql.FEATURE_TABLE}, {_STANDIN}
+SELECT category, count(*)::BIGINT AS rows, avg(abs(prediction - units_sold)) AS mae,
+       sqrt(avg((prediction - units_sold) ^ 2)) AS rmse, avg(prediction - units_sold) AS bias
+FROM test GROUP BY category
+"""

@@ -255,3 +255,17 @@ PRODUCT_TIMELINE_SQL = f"""
 WITH {sql.FORECASTS}
 SELECT date, product_id, sum(forecast_units)::DOUBLE AS forecast_units FROM forecasts GROUP BY date, product_id
 """
+
+
+def store_reorder_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per store: series planned, series to reorder, units to reorder and urgent series."""
+    return reports.store_reorder_summary(common.recommendations(spark, base_dir))
+
+
+STORE_REORDER_SUMMARY_SQL = f"""
+WITH {sql.RECOMMENDATIONS}
+SELECT store_id, count(*)::BIGINT AS series, count(*) FILTER (WHERE reorder_units > 0)::BIGINT AS series_to_reorder,
+       coalesce(sum(reorder_units), 0.0)::DOUBLE AS units_to_reorder,
+       count(*) FILTER (WHERE priority = 'ALTA')::BIGINT AS urgent_series
+FROM recommendations GROUP BY store_id
+"""
