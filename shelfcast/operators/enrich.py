@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.cleaning import SALES_KEY, SERIES_KEY, pick_one
+from shelfcast.operators.cleaning import SERIES_KEY
 
 
 def with_weather(sales: DataFrame, weather: DataFrame) -> DataFrame:
@@ -106,18 +106,10 @@ def densify(
     )
 
 
-def event_pairs(current: DataFrame) -> DataFrame:
-    """Distinct (date, city) pairs of current sales with a known city."""
-    return current.where(F.col("city").isNotNull()).select("date", "city").distinct()
+def event_pairs(sales: DataFrame) -> DataFrame:
+    """Distinct (date, city) pairs of dated sales rows with a known city.
 
-
-__all__ = [
-    "SALES_KEY",
-    "densify",
-    "event_pairs",
-    "pick_one",
-    "tag_events",
-    "with_events",
-    "with_promotions",
-    "with_weather",
-]
+    ``sales`` has a parsed ``date``; every delivered row counts, not only the
+    current one, so a correction that moved a sale to another city tags both.
+    """
+    return sales.where(F.col("date").isNotNull() & F.col("city").isNotNull()).select("date", "city").distinct()

@@ -78,13 +78,14 @@ FROM spine sp LEFT JOIN current_sales s USING (date, store_id, product_id)
 
 def event_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each city and sales day tagged by the event rule table."""
-    pairs = enrich.event_pairs(_current(spark, base_dir, "city"))
+    dated = cleaning.with_sale_date(read_feed(spark, base_dir, "store_sales").select("sale_date", "city"))
+    pairs = enrich.event_pairs(dated)
     return enrich.tag_events(pairs, read_feed(spark, base_dir, "event_rules"))
 
 
 EVENT_CALENDAR_SQL = f"""
-WITH {sql.CURRENT_SALES},
-pairs AS (SELECT DISTINCT date, city FROM current_sales WHERE city IS NOT NULL),
+WITH pairs AS (SELECT DISTINCT {sql.iso('sale_date')} AS date, city FROM store_sales
+               WHERE {sql.iso('sale_date')} IS NOT NULL AND city IS NOT NULL),
 m AS (
   SELECT p.date, p.city, r.event_name, r.impact, r.priority, r.rule_id
   FROM pairs p JOIN event_rules r
