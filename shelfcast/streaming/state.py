@@ -75,27 +75,54 @@ def _write(df: DataFrame, path: str, dynamic: bool) -> None:
     writer.partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
+def winning_updates(updates: DataFrame, existing: DataFrame) -> DataFrame:
+    """Rows of ``updates`` that beat the stored row of their key, or whose key is new.
+
+    A row equal to the stored one (a replayed batch) is not a winner, so
+    replays rewrite nothing.
+    """
+    stored = existing.select(
+        *SALES_KEY, F.col("loaded_at").alias("_s_loaded"), F.col("record_id").alias("_s_record")
+    )
+    cmp = updates.join(stored, list(SALES_KEY), "left")
+    newer = (
+        F.col("_s_loaded").isNull()
+        | (F.col("loaded_at") > F.col("_s_loaded"))
+        | ((F.col("loaded_at") == F.col("_s_loaded")) & (F.col("record_id") > F.col("_s_record")))
+    )
+    return cmp.where(newer).drop("_s_loaded", "_s_record")
+
+
 def merge_into(spark: SparkSession, path: str, batch: DataFrame, buckets: int = 4, staging_root: str | None = None) -> None:
     """Merges raw feed rows into the state table at ``path``.
 
     Rows with an invalid sale day are skipped. For each (date, store,
     product) the row with the latest ``loaded_at`` wins, ties to the larger
-    ``record_id``. Only the touched (month, bucket) partitions are rewritten:
-    the merged partitions are first written to a staging folder, then swapped
-    in with a dynamic partition overwrite, so the table is never overwritten
-    while it is being read.
+    ``record_id``. Only (month, bucket) partitions that receive a winning row
+    are rewritten: the merged partitions are first written to a staging
+    folder, then swapped in with a dynamic partition overwrite, so the table
+    is never overwritten while it is being read.
     """
     updates = prepare_batch(batch, buckets)
     existing = read_state(spark, path)
-    if existing is None:
-        merged = updates
-    else:
-        # (month, bucket) pairs are bounded by months x buckets, so broadcasting them is safe.
-        touched = F.broadcast(updates.select(*PARTITION_COLUMNS).distinct())
-        old = existing.join(touched, list(PARTITION_COLUMNS), "left_semi").select(*STATE_COLUMNS, *PARTITION_COLUMNS)
-        merged = pick_one(old.unionByName(updates), [*SALES_KEY], [latest("loaded_at"), desc("record_id")])
     staging = f"{(staging_root or path.rstrip('/') + '_staging')}/{uuid.uuid4().hex}"
-    _write(merged, staging, dynamic=False)
+    if existing is None:
+        # Nothing is read from the table yet, so the first batch is written in place.
+        _write(updates, path, dynamic=True)
+        return
+    # (month, bucket) pairs are bounded by months x buckets, so broadcasting them is safe.
+    candidates = F.broadcast(updates.select(*PARTITION_COLUMNS).distinct())
+    old = existing.join(candidates, list(PARTITION_COLUMNS), "left_semi").select(*STATE_COLUMNS, *PARTITION_COLUMNS)
+    winners = winning_updates(updates, old).persist()
+    try:
+        if winners.isEmpty():
+            return
+        touched = F.broadcast(winners.select(*PARTITION_COLUMNS).distinct())
+        kept = old.join(touched, list(PARTITION_COLUMNS), "left_semi")
+        merged = pick_one(kept.unionByName(winners), [*SALES_KEY], [latest("loaded_at"), desc("record_id")])
+        _write(merged, staging, dynamic=False)
+    finally:
+        winners.unpersist()
     _write(spark.read.parquet(staging), path, dynamic=True)
 
 
