@@ -104,16 +104,15 @@ SELECT rule, violations::BIGINT AS violations FROM (
 def quarantine_bad_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Splits the sales feed into usable rows and a quarantine with reasons.
 
-    Both parts are written under a fresh run folder; returned is each input
+    One pass writes both parts under a fresh run folder, partitioned by
+    ``outcome`` (``usable`` and ``quarantine``); returned is each input
     row's ``record_id`` with its reason (null for usable rows).
     """
     tagged = quality.quarantine_reason(read_feed(spark, base_dir, "store_sales"))
-    root = run_dir(spark, "quarantine")
-    tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{root}/usable")
-    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantine")
-    usable = spark.read.parquet(f"{root}/usable").select("record_id", F.lit(None).cast("string").alias("reason"))
-    held = spark.read.parquet(f"{root}/quarantine").select("record_id", "reason")
-    return usable.unionByName(held)
+    path = f"{run_dir(spark, 'quarantine')}/store_sales"
+    outcome = F.when(F.col("reason").isNull(), F.lit("usable")).otherwise(F.lit("quarantine"))
+    tagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    return spark.read.parquet(path).select("record_id", "reason")
 
 
 QUARANTINE_REASONS_SQL = f"""
@@ -199,36 +198,42 @@ CLEAN_CITY_EVENTS_SQL = f"WITH {sql.CLEAN_CITY_EVENTS} SELECT * FROM clean_city_
 def ingest_feeds(spark: SparkSession, base_dir: str, out_root: str) -> DataFrame:
     """Loads the four daily feeds, writes typed tables and quarantines, returns counts.
 
-    Per feed, rows with an ISO day and known entity ids go to
-    ``<out_root>/typed/<feed>`` with the day as a date; the rest go unchanged
-    to ``<out_root>/quarantine/<feed>`` with the feed name and a reason. A rerun
-    replaces both. Returned: rows per feed and outcome, empty outcomes omitted.
+    Each feed is read once and written once to ``<out_root>/<feed>``,
+    partitioned by ``outcome``: ``outcome=valid`` is the typed table (rows
+    with an ISO day and known entity ids, the day added as a date) and
+    ``outcome=quarantined`` holds the other rows unchanged, with the feed name
+    and a reason. A rerun replaces both. Returned: rows per feed and outcome,
+    empty outcomes omitted.
     """
     counts = None
     for name, date_col in FEED_DATE_COLUMN.items():
         feed = read_feed(spark, base_dir, name)
-        tagged = feed.withColumn("reason", quality.feed_validity(feed, name))
-        typed_path = f"{out_root}/typed/{name}"
-        held_path = f"{out_root}/quarantine/{name}"
-        valid = tagged.where(F.col("reason").isNull()).select(
-            iso_date(date_col).alias("date"), *[c for c in feed.columns if c != date_col]
-        )
-        valid.write.mode("overwrite").parquet(typed_path)
-        held = tagged.where(F.col("reason").isNotNull()).select(F.lit(name).alias("feed"), "reason", *feed.columns)
-        held.write.mode("overwrite").parquet(held_path)
-        part = (
-            spark.read.parquet(typed_path).agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("feed"), F.lit("valid").alias("outcome"), "rows"
-            )
-        ).unionByName(
-            spark.read.parquet(held_path).agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("feed"), F.lit("quarantined").alias("outcome"), "rows"
-            )
+        reason = quality.feed_validity(feed, name)
+        rows = feed.select(
+            F.lit(name).alias("feed"),
+            reason.alias("reason"),
+            F.when(reason.isNull(), iso_date(date_col)).alias("date"),
+            *feed.columns,
+            F.when(reason.isNull(), F.lit("valid")).otherwise(F.lit("quarantined")).alias("outcome"),
         )
+        path = f"{out_root}/{name}"
+        rows.write.mode("overwrite").partitionBy("outcome").parquet(path)
+        part = spark.read.parquet(path).groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
+        part = part.select(F.lit(name).alias("feed"), "outcome", "rows")
         counts = part if counts is None else counts.unionByName(part)
     return counts.where(F.col("rows") > 0).select("feed", "outcome", F.col("rows").cast("long").alias("rows"))
 
 
+def typed_feed(spark: SparkSession, out_root: str, name: str) -> DataFrame:
+    """The typed table of one ingested feed: valid rows with the day as a date."""
+    return spark.read.parquet(f"{out_root}/{name}/outcome=valid").drop("feed", "reason")
+
+
+def quarantined_feed(spark: SparkSession, out_root: str, name: str) -> DataFrame:
+    """The quarantined rows of one ingested feed, unchanged, with feed name and reason."""
+    return spark.read.parquet(f"{out_root}/{name}/outcome=quarantined").drop("date")
+
+
 def ingest_raw_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingests the feeds under ``base_dir`` into a fresh run folder; see :func:`ingest_feeds`."""
     return ingest_feeds(spark, base_dir, run_dir(spark, "ingest"))

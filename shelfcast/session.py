@@ -52,14 +52,3 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/shelfcast/{job}/{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext`` checkpoints at the shared folder, if not already set."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    target = f"{shared_dir(spark)}/shelfcast/checkpoints"
-    sc.setCheckpointDir(target)
-    return target

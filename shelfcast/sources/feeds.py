@@ -20,16 +20,3 @@ def read_feed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if name not in FEEDS:
         raise KeyError(f"unknown feed {name!r}; known: {sorted(FEEDS)}")
     return spark.read.schema(FEEDS[name]).parquet(feed_path(base_dir, name))
-
-
-class Feeds:
-    """Lazy access to the feeds under one folder."""
-
-    def __init__(self, spark: SparkSession, base_dir: str):
-        self.spark = spark
-        self.base_dir = base_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in FEEDS:
-            return read_feed(self.spark, self.base_dir, name)
-        raise AttributeError(name)
