@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.cleaning import SERIES_KEY
@@ -88,21 +88,26 @@ def densify(
     """One row per day over each series' own first-to-last span.
 
     Days without a row get ``fill_value`` and ``filled = true``; a row whose
-    value is null stays null. Spans come from one aggregate per series, the
-    days from ``sequence``; the spine is then left-joined to the sales rows.
+    value is null stays null. ``sales`` has at most one row per series and
+    day. Each row looks ahead to the series' next day with ``lead`` and emits
+    itself plus the missing days in between, so the whole step is one
+    window over the series: no spine is built and joined back.
     """
     keys = list(keys)
-    spans = sales.groupBy(*keys).agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
-    spine = spans.select(*keys, F.explode(F.sequence("_first", "_last")).alias("date"))
-    present = sales.select("date", *keys, value, F.lit(True).alias("_present"))
-    joined = spine.join(present, ["date", *keys], "left")
-    return joined.select(
-        "date",
+    w = Window.partitionBy(*keys).orderBy("date")
+    value_type = sales.schema[value].dataType
+    rows = sales.select("date", *keys, value).withColumn("_next", F.lead("date").over(w))
+    gap = F.when(
+        F.datediff("_next", "date") > 1, F.sequence(F.date_add("date", 1), F.date_sub("_next", 1))
+    ).otherwise(F.array().cast("array<date>"))
+    own = F.array(F.struct(F.col("date").alias("d"), F.col(value).alias("v"), F.lit(False).alias("filled")))
+    filled = F.transform(gap, lambda d: F.struct(d.alias("d"), F.lit(fill_value).cast(value_type).alias("v"), F.lit(True).alias("filled")))
+    days = rows.select(*keys, F.explode(F.concat(own, filled)).alias("_day"))
+    return days.select(
+        F.col("_day.d").alias("date"),
         *keys,
-        F.when(F.col("_present").isNull(), F.lit(fill_value).cast(sales.schema[value].dataType))
-        .otherwise(F.col(value))
-        .alias(value),
-        F.col("_present").isNull().alias("filled"),
+        F.col("_day.v").alias(value),
+        F.col("_day.filled").alias("filled"),
     )
 
 
