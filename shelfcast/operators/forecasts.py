@@ -37,10 +37,13 @@ def add_band(
     )
 
 
-def to_forecasts(scored: DataFrame, model: str | Column, prediction: str = "prediction") -> DataFrame:
+def to_forecasts(
+    scored: DataFrame, model: str | Column, prediction: str = "prediction", carry: tuple[str, ...] = ()
+) -> DataFrame:
     """The published forecast table: text date, ids, category, rounded forecast, band, model.
 
-    ``model`` is a model name, or a column holding it.
+    ``model`` is a model name, or a column holding it; ``carry`` names extra
+    columns kept after the published ones.
     """
     banded = add_band(scored, prediction)
     return banded.select(
@@ -52,6 +55,7 @@ def to_forecasts(scored: DataFrame, model: str | Column, prediction: str = "pred
         "lower",
         "upper",
         (model if isinstance(model, Column) else F.lit(model)).alias("model"),
+        *carry,
     )
 
 

@@ -7,7 +7,7 @@ no value is collected to the driver and the plan stays one lazy query.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULTS
@@ -71,17 +71,24 @@ def add_priority(
     return df.withColumn("priority", rules.priority("reorder_units", "demand", ratio, labels))
 
 
-def replenish(
-    forecasts: DataFrame,
-    current: DataFrame,
-    days: int = DEFAULTS.horizon_days,
-    cover: float = DEFAULTS.cover,
-    ratio: float = DEFAULTS.urgent_ratio,
-    stock_how: str = "max",
-) -> DataFrame:
-    """Recommendations: demand, stock, target, reorder units and priority per series."""
-    demand = horizon_demand(forecasts, days)
-    plan = add_priority(add_reorder(add_target(with_stock(demand, stock_level(current, stock_how)), cover)), ratio)
+def with_series_stock(rows: DataFrame, how: str = "max", name: str = "stock_level") -> DataFrame:
+    """Adds each series' stock level to every one of its rows, as a window over the series.
+
+    On rows already partitioned by series (the lag and trailing-mean window),
+    this needs no further shuffle, so forecasts and stock come from one pass.
+    """
+    series = Window.partitionBy(*SERIES_KEY)
+    if how == "max":
+        level = F.max("stock").over(series)
+    elif how == "latest":
+        level = F.max_by("stock", F.when(F.col("stock").isNotNull(), F.col("date"))).over(series)
+    else:
+        raise ValueError(f"how must be 'max' or 'latest', not {how!r}")
+    return rows.withColumn(name, level)
+
+
+def _finish(plan: DataFrame, cover: float, ratio: float) -> DataFrame:
+    plan = add_priority(add_reorder(add_target(plan, cover)), ratio)
     return plan.select(
         "store_id",
         "product_id",
@@ -92,3 +99,32 @@ def replenish(
         F.col("reorder_units").cast("double").alias("reorder_units"),
         "priority",
     )
+
+
+def replenish_levelled(
+    forecasts: DataFrame,
+    days: int = DEFAULTS.horizon_days,
+    cover: float = DEFAULTS.cover,
+    ratio: float = DEFAULTS.urgent_ratio,
+    level: str = "stock_level",
+) -> DataFrame:
+    """Recommendations from forecast rows that already carry their series' stock level."""
+    demand = (
+        first_days(forecasts, days)
+        .groupBy(*DEMAND_KEY)
+        .agg(F.sum("forecast_units").cast("double").alias("demand"), F.max(level).alias("stock"))
+    )
+    return _finish(demand, cover, ratio)
+
+
+def replenish(
+    forecasts: DataFrame,
+    current: DataFrame,
+    days: int = DEFAULTS.horizon_days,
+    cover: float = DEFAULTS.cover,
+    ratio: float = DEFAULTS.urgent_ratio,
+    stock_how: str = "max",
+) -> DataFrame:
+    """Recommendations: demand, stock, target, reorder units and priority per series."""
+    demand = horizon_demand(forecasts, days)
+    return _finish(with_stock(demand, stock_level(current, stock_how)), cover, ratio)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULTS
 from shelfcast.functions.rules import priority_rank
+from shelfcast.sources.tables import materialize
 
 FORECAST_ORDER = ("date", "store_id", "product_id")
 
@@ -27,26 +28,28 @@ def _cols(order: Sequence[Column | str]) -> list[Column]:
 def add_position(df: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
     """Numbers all rows 1, 2, ... in ``order`` without a single-task window.
 
-    The global sort range-partitions the rows and sorts each partition; a
-    row's place inside its partition comes from ``monotonically_increasing_id``
-    (partition id in the upper bits, row index in the lower ones), and the
-    rows of earlier partitions, counted per partition, give its offset. Both
-    branches read the same sort shuffle, which Spark reuses. ``order`` should
-    be a total order (end with key columns) so the numbering is stable.
+    One pass sorts the rows globally (range partitions, each sorted) and
+    writes them to the shared folder with their partition id and their
+    index inside the partition (from ``monotonically_increasing_id``). Counts
+    per partition, one small row each, then give every partition's offset.
+    Reading the written rows back, rather than recomputing the sort, keeps
+    the partition ids and the counts from the same pass. ``order`` should be
+    a total order (end with key columns) so the numbering is stable.
     """
     order = _cols(order)
-    sorted_rows = df.orderBy(*order).select(
-        "*",
-        F.spark_partition_id().alias("_pid"),
-        (F.monotonically_increasing_id() - (F.spark_partition_id().cast("long") * F.lit(1 << 33))).alias("_idx"),
+    spark = df.sparkSession
+    pid = F.spark_partition_id()
+    local = df.orderBy(*order).select(
+        "*", pid.alias("_pid"), (F.monotonically_increasing_id() - pid.cast("long") * F.lit(1 << 33)).alias("_idx")
     )
-    counts = sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    written = materialize(spark, local, "positions")
+    counts = written.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition, so ordering all of them in one window is cheap.
     offsets = counts.select(
         "_pid",
         F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
     )
-    numbered = sorted_rows.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_off") + F.col("_idx") + 1).cast("int"))
+    numbered = written.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_off") + F.col("_idx") + 1).cast("int"))
     return numbered.drop("_pid", "_idx", "_off")
 
 

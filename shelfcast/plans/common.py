@@ -45,8 +45,10 @@ def forecast_table(spark: SparkSession, base_dir: str, current_rows: DataFrame |
 def recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recommendations from the trailing-mean forecasts and the stock history.
 
-    Forecasts and stock levels come from one current-sales frame, so the
-    sales are scanned and deduplicated once.
+    The series' stock level is a window over the same series partitioning as
+    the trailing mean, so the sales are scanned, deduplicated and shuffled
+    once for both the forecasts and the stock.
     """
-    cur = feature_sales(spark, base_dir)
-    return replenish.replenish(forecast_table(spark, base_dir, cur), cur)
+    levelled = replenish.with_series_stock(feature_table(spark, base_dir), "max")
+    scored = forecasts.trailing_mean_forecast(levelled, DEFAULTS.cutoff)
+    return replenish.replenish_levelled(forecasts.to_forecasts(scored, "trailing_mean", carry=("stock_level",)))

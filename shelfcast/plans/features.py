@@ -9,7 +9,7 @@ from shelfcast.config import DEFAULTS
 from shelfcast.functions import rules
 from shelfcast.functions.dates import iso_date, weekend_flag as weekend_expr
 from shelfcast.operators import cleaning, enrich, features
-from shelfcast.operators.models import materialize
+from shelfcast.sources.tables import materialize
 from shelfcast.plans import common, sql
 from shelfcast.sources.feeds import read_feed
 

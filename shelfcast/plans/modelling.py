@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULTS
 from shelfcast.operators import backtest, evaluate, features, models
-from shelfcast.operators.models import materialize
+from shelfcast.sources.tables import materialize
 from shelfcast.plans import common, sql
 from shelfcast.sources import tables
 

@@ -79,6 +79,17 @@ def replace_and_read(spark: SparkSession, df: DataFrame, name: str, root: str |
     return reader.parquet(table_path(root, name))
 
 
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as Parquet to a fresh folder under the shared folder and reads it back.
+
+    This cuts the lineage before repeated passes (model fitting, numbering)
+    and, unlike a cache, survives lost executors.
+    """
+    path = f"{run_dir(spark, name)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def typed_export(spark: SparkSession, csv_path: str, schema: T.StructType) -> DataFrame:
     """A result CSV export typed cell by cell.
 
