@@ -42,13 +42,21 @@ def forecast_table(spark: SparkSession, base_dir: str, current_rows: DataFrame |
     return forecasts.to_forecasts(trailing_mean_scored(spark, base_dir, current_rows), "trailing_mean")
 
 
-def recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Recommendations from the trailing-mean forecasts and the stock history.
+def levelled_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feature table with each series' stock level (all-time maximum) on every row.
 
-    The series' stock level is a window over the same series partitioning as
-    the trailing mean, so the sales are scanned, deduplicated and shuffled
-    once for both the forecasts and the stock.
+    The stock level is a window over the same series partitioning as the
+    trailing mean, so it costs no extra scan or shuffle.
     """
-    levelled = replenish.with_series_stock(feature_table(spark, base_dir), "max")
-    scored = forecasts.trailing_mean_forecast(levelled, DEFAULTS.cutoff)
-    return replenish.replenish_levelled(forecasts.to_forecasts(scored, "trailing_mean", carry=("stock_level",)))
+    return replenish.with_series_stock(feature_table(spark, base_dir), "max")
+
+
+def levelled_forecasts(feature_rows: DataFrame) -> DataFrame:
+    """Trailing-mean forecast table from levelled feature rows, the stock level carried along."""
+    scored = forecasts.trailing_mean_forecast(feature_rows, DEFAULTS.cutoff)
+    return forecasts.to_forecasts(scored, "trailing_mean", carry=("stock_level",))
+
+
+def recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recommendations from the trailing-mean forecasts and the stock history, in one pass over sales."""
+    return replenish.replenish_levelled(levelled_forecasts(levelled_features(spark, base_dir)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import evaluate
+from shelfcast.operators import evaluate, replenish
 from shelfcast.plans import common, modelling, sql
 from shelfcast.schemas import MODEL_METRICS, RECOMMENDATIONS, RESULTS, STORE_SALES
 from shelfcast.session import run_dir
@@ -36,8 +36,9 @@ def fallback_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _reference_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
-    stacked = modelling.reference_predictions(common.feature_table(spark, base_dir).where(F.col("units_sold").isNotNull()))
+def _reference_leaderboard(spark: SparkSession, base_dir: str, feature_rows: DataFrame | None = None) -> DataFrame:
+    rows = common.feature_table(spark, base_dir) if feature_rows is None else feature_rows
+    stacked = modelling.reference_predictions(rows.where(F.col("units_sold").isNotNull()))
     return evaluate.leaderboard(evaluate.leaderboard_raw(stacked, modelling.REFERENCE_MODELS), modelling.run_stamp())
 
 
@@ -61,11 +62,17 @@ def replace_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _results(spark: SparkSession, base_dir: str, root: str) -> dict[str, DataFrame]:
-    """The three result tables, each computed once and staged under ``root``."""
+    """The three result tables, staged under ``root``.
+
+    The feature table (with stock levels) is written once; metrics,
+    forecasts and recommendations are all derived from that copy.
+    """
+    feats = tables.materialize(spark, common.levelled_features(spark, base_dir), "features")
+    fc = tables.replace_and_read(spark, common.levelled_forecasts(feats), "forecasts_levelled", f"{root}/staging")
     built = {
-        "model_metrics": _reference_leaderboard(spark, base_dir),
-        "forecasts": common.forecast_table(spark, base_dir),
-        "recommendations": common.recommendations(spark, base_dir),
+        "model_metrics": _reference_leaderboard(spark, base_dir, feats.drop("stock_level")),
+        "forecasts": fc.drop("stock_level"),
+        "recommendations": replenish.replenish_levelled(fc),
     }
     return {name: tables.replace_and_read(spark, df, name, f"{root}/staging") for name, df in built.items()}
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import reports
+from shelfcast.operators import replenish, reports
 from shelfcast.plans import common, sql
+from shelfcast.sources.tables import materialize
 
 
 def _busiest(forecasts: DataFrame, col: str) -> str | None:
@@ -134,8 +135,13 @@ FROM sel
 
 
 def dashboard_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Total forecast, active products and stores, and total units to reorder, in one row."""
-    return reports.kpis(common.forecast_table(spark, base_dir), common.recommendations(spark, base_dir))
+    """Total forecast, active products and stores, and total units to reorder, in one row.
+
+    The forecasts are written once and both figures read that copy, as a
+    dashboard reads the published tables.
+    """
+    fc = materialize(spark, common.levelled_forecasts(common.levelled_features(spark, base_dir)), "forecasts")
+    return reports.kpis(fc.drop("stock_level"), replenish.replenish_levelled(fc))
 
 
 DASHBOARD_KPIS_SQL = f"""
