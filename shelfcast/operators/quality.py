@@ -53,25 +53,40 @@ def quarantine_reason(sales: DataFrame) -> DataFrame:
 def validation_counts(sales: DataFrame) -> DataFrame:
     """One row per rule with its number of violating rows, zero counts included.
 
-    Single-row rules are one aggregate over the feed. ``repeated_record``
-    counts rows beyond the first per ``record_id``; ``repeated_key`` counts
-    distinct records beyond the first per valid (date, store, product). Both
-    come from grouped counts with map-side partial aggregation.
+    One scan and one chain of aggregations, each with map-side partial
+    aggregation: per ``record_id`` (row count and rule hits; copies of a
+    record collapse before the shuffle), then per valid (date, store,
+    product) (records sharing the key), then one global sum.
+    ``repeated_record`` counts rows beyond the first per record;
+    ``repeated_key`` counts records beyond the first per valid key.
     """
     checks = rule_checks(sales)
-    single = sales.agg(
-        *[F.count(F.when(checks[r], 1)).cast("long").alias(r) for r in VALIDATION_RULES[:6]]
+    single = list(VALIDATION_RULES[:6])
+    flagged = sales.select(
+        "record_id",
+        iso_date("sale_date").alias("date"),
+        "store_id",
+        "product_id",
+        *[checks[r].cast("long").alias(r) for r in single],
+    )
+    per_record = flagged.groupBy("record_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.first("date").alias("date"),
+        F.first("store_id").alias("store_id"),
+        F.first("product_id").alias("product_id"),
+        *[F.sum(r).alias(r) for r in single],
+    )
+    per_key = per_record.groupBy("date", "store_id", "product_id").agg(
+        F.count(F.lit(1)).alias("_records"),
+        F.sum("_rows").alias("_rows"),
+        *[F.sum(r).alias(r) for r in single],
     )
-    per_record = sales.groupBy("record_id").agg(F.count(F.lit(1)).alias("n"))
-    repeated_record = per_record.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("repeated_record"))
-    dated = sales.select("record_id", iso_date("sale_date").alias("date"), "store_id", "product_id").where(
-        F.col("date").isNotNull()
+    totals = per_key.agg(
+        *[F.coalesce(F.sum(r), F.lit(0)).cast("long").alias(r) for r in single],
+        F.coalesce(F.sum(F.col("_rows") - F.col("_records")), F.lit(0)).cast("long").alias("repeated_record"),
+        F.coalesce(F.sum(F.when(F.col("date").isNotNull(), F.col("_records") - 1)), F.lit(0)).cast("long").alias("repeated_key"),
     )
-    records = dated.distinct()
-    per_key = records.groupBy("date", "store_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
-    repeated_key = per_key.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("repeated_key"))
-    wide = single.crossJoin(repeated_record).crossJoin(repeated_key)
-    stacked = wide.unpivot([], list(VALIDATION_RULES), "rule", "violations")
+    stacked = totals.unpivot([], list(VALIDATION_RULES), "rule", "violations")
     return stacked.select("rule", F.col("violations").cast("long").alias("violations"))
 
 
