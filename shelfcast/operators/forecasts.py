@@ -2,7 +2,7 @@
 
 The trailing-mean forecaster predicts each day as the mean of the series'
 previous rows. It needs no training, so it serves as a quick forecast and as
-a reference that any trained model should beat.
+a baseline that any trained model should beat.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Modelling jobs: indices, feature vectors, regressors, metrics and selection.
 
-The quick evaluation jobs score three reference forecasters that need no
+The quick evaluation jobs score three baseline forecasters that need no
 training (the lag, the trailing mean and the training mean) so that the
 metric and selection logic can be checked exactly; the regressor jobs train
 ``pyspark.ml`` models on the same feature rows.
@@ -19,8 +19,8 @@ from shelfcast.sources.tables import materialize
 from shelfcast.plans import common, sql
 from shelfcast.sources import tables
 
-# Reference forecasters, in tie-breaking order.
-REFERENCE_MODELS = ("lag_7", "trailing_mean", "training_mean")
+# Baseline forecasters, in tie-breaking order.
+BASELINE_MODELS = ("lag_7", "trailing_mean", "training_mean")
 TEST_KEY = ("date", "store_id", "product_id", "units_sold")
 
 
@@ -138,8 +138,8 @@ SELECT count(*)::BIGINT AS rows, sqrt(avg((units_sold - prediction) ^ 2)) AS rms
 """
 
 
-def reference_predictions(labelled: DataFrame, cutoff: dt.date = DEFAULTS.cutoff) -> DataFrame:
-    """Test rows stacked once per reference forecaster: (key, units_sold, model, prediction)."""
+def baseline_predictions(labelled: DataFrame, cutoff: dt.date = DEFAULTS.cutoff) -> DataFrame:
+    """Test rows stacked once per baseline forecaster: (key, units_sold, model, prediction)."""
     scored = training_mean_scored(labelled, cutoff).withColumnRenamed("prediction", "training_mean")
     wide = scored.select(
         *TEST_KEY,
@@ -147,12 +147,12 @@ def reference_predictions(labelled: DataFrame, cutoff: dt.date = DEFAULTS.cutoff
         F.col("units_mean_7").cast("double").alias("trailing_mean"),
         "training_mean",
     )
-    return evaluate.stack_predictions(wide, REFERENCE_MODELS, TEST_KEY)
+    return evaluate.stack_predictions(wide, BASELINE_MODELS, TEST_KEY)
 
 
-def _reference_board(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    stacked = reference_predictions(_labelled(spark, base_dir))
-    return stacked, evaluate.leaderboard_raw(stacked, REFERENCE_MODELS)
+def _baseline_board(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    stacked = baseline_predictions(_labelled(spark, base_dir))
+    return stacked, evaluate.leaderboard_raw(stacked, BASELINE_MODELS)
 
 
 def run_stamp() -> str:
@@ -161,8 +161,8 @@ def run_stamp() -> str:
 
 
 def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rounded holdout metrics per reference forecaster, written as the metrics table."""
-    _, raw = _reference_board(spark, base_dir)
+    """Rounded holdout metrics per baseline forecaster, written as the metrics table."""
+    _, raw = _baseline_board(spark, base_dir)
     return tables.replace_and_read(spark, evaluate.leaderboard(raw, run_stamp()), "model_metrics")
 
 
@@ -185,8 +185,8 @@ SELECT model, round_even(mae, 3) AS mae, round_even(rmse, 3) AS rmse, round_even
 
 
 def best_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Test rows with the predictions of the reference forecaster of lowest RMSE."""
-    stacked, raw = _reference_board(spark, base_dir)
+    """Test rows with the predictions of the baseline forecaster of lowest RMSE."""
+    stacked, raw = _baseline_board(spark, base_dir)
     return evaluate.winner_predictions(stacked, raw).select(*TEST_KEY, "model", "prediction")
 
 
@@ -198,7 +198,7 @@ SELECT date, store_id, product_id, units_sold, model, prediction FROM stacked WH
 
 def model_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leaderboard rows labelled selected, baseline (the training mean) or comparison."""
-    _, raw = _reference_board(spark, base_dir)
+    _, raw = _baseline_board(spark, base_dir)
     return evaluate.add_status(raw, baseline="training_mean")
 
 
@@ -213,7 +213,7 @@ FROM raw
 
 def metric_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rounded MAE and RMSE as one row per model and metric."""
-    _, raw = _reference_board(spark, base_dir)
+    _, raw = _baseline_board(spark, base_dir)
     return evaluate.compare(evaluate.round_metrics(raw))
 
 

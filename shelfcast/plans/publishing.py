@@ -36,16 +36,16 @@ def fallback_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _reference_leaderboard(spark: SparkSession, base_dir: str, feature_rows: DataFrame | None = None) -> DataFrame:
+def _baseline_leaderboard(spark: SparkSession, base_dir: str, feature_rows: DataFrame | None = None) -> DataFrame:
     rows = common.feature_table(spark, base_dir) if feature_rows is None else feature_rows
-    stacked = modelling.reference_predictions(rows.where(F.col("units_sold").isNotNull()))
-    return evaluate.leaderboard(evaluate.leaderboard_raw(stacked, modelling.REFERENCE_MODELS), modelling.run_stamp())
+    stacked = modelling.baseline_predictions(rows.where(F.col("units_sold").isNotNull()))
+    return evaluate.leaderboard(evaluate.leaderboard_raw(stacked, modelling.BASELINE_MODELS), modelling.run_stamp())
 
 
 def csv_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """The model leaderboard written twice as one header CSV file at one path, read back."""
     path = f"{run_dir(spark, 'csv_sink')}/model_metrics"
-    board = tables.replace_and_read(spark, _reference_leaderboard(spark, base_dir), "model_metrics")
+    board = tables.replace_and_read(spark, _baseline_leaderboard(spark, base_dir), "model_metrics")
     csv_io.write_csv(board, path)
     csv_io.write_csv(board, path)
     return csv_io.read_csv(spark, path, MODEL_METRICS)
@@ -70,7 +70,7 @@ def _results(spark: SparkSession, base_dir: str, root: str) -> dict[str, DataFra
     feats = tables.materialize(spark, common.levelled_features(spark, base_dir), "features")
     fc = tables.replace_and_read(spark, common.levelled_forecasts(feats), "forecasts_levelled", f"{root}/staging")
     built = {
-        "model_metrics": _reference_leaderboard(spark, base_dir, feats.drop("stock_level")),
+        "model_metrics": _baseline_leaderboard(spark, base_dir, feats.drop("stock_level")),
         "forecasts": fc.drop("stock_level"),
         "recommendations": replenish.replenish_levelled(fc),
     }

@@ -1,4 +1,4 @@
-"""SQL building blocks for the reference queries that check the jobs.
+"""SQL building blocks for the check queries that test the jobs.
 
 Each job module keeps, beside its code, a SQL statement that computes the same
 result over the raw feeds registered as views under their table names. The

@@ -40,4 +40,4 @@ def assert_same(df, sql_text: str, base_dir: str) -> None:
     if a != b:
         only_a = [r for r in a if r not in set(b)][:5]
         only_b = [r for r in b if r not in set(a)][:5]
-        raise AssertionError(f"{len(a)} vs {len(b)} rows; only ours {only_a}; only reference {only_b}")
+        raise AssertionError(f"{len(a)} vs {len(b)} rows; only ours {only_a}; only in the SQL result {only_b}")

@@ -18,7 +18,7 @@ CELL = st.one_of(
 )
 
 
-def reference_number(cell):
+def plain_number(cell):
     if cell is None:
         return None, None
     t = cell.strip(" ")
@@ -35,7 +35,7 @@ def reference_number(cell):
 def test_text_numbers_match_a_plain_reading(spark, cells):
     df = spark.createDataFrame([(c,) for c in cells], "c string")
     got = [(r.n, r.t) for r in df.select(text_number("c").alias("n"), leftover_text("c").alias("t")).collect()]
-    assert got == [reference_number(c) for c in cells]
+    assert got == [plain_number(c) for c in cells]
 
 
 ROW = st.tuples(
