@@ -33,17 +33,20 @@ def sales_stream(spark: SparkSession, source: str, files_per_batch: int | None =
     return reader.parquet(source)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
-    query = (
-        stream.writeStream.queryName(name)
-        .foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def _run(stream: DataFrame, handler, checkpoint: str, name: str, every_seconds: int | None = None):
+    """Runs the stream: to completion on the files present, or every ``every_seconds`` until stopped.
+
+    With ``every_seconds`` the running query is returned; stop it with
+    ``query.stop()``, and a later start resumes from the checkpoint.
+    """
+    writer = stream.writeStream.queryName(name).foreachBatch(handler).option("checkpointLocation", checkpoint)
+    if every_seconds:
+        return writer.trigger(processingTime=f"{int(every_seconds)} seconds").start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return None
 
 
 def load_current_sales(
@@ -53,13 +56,14 @@ def load_current_sales(
     checkpoint: str,
     files_per_batch: int | None = None,
     buckets: int = 4,
-) -> None:
+    every_seconds: int | None = None,
+):
     """Consumes all new sales files and merges them into the current-state table at ``table``."""
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         merge_into(spark, table, batch, buckets)
 
-    _run(sales_stream(spark, source, files_per_batch), merge, checkpoint, "current_sales_load")
+    return _run(sales_stream(spark, source, files_per_batch), merge, checkpoint, "current_sales_load", every_seconds)
 
 
 def store_day_totals(current: DataFrame) -> DataFrame:
@@ -79,7 +83,8 @@ def load_store_day_totals(
     checkpoint: str,
     files_per_batch: int | None = None,
     buckets: int = 4,
-) -> None:
+    every_seconds: int | None = None,
+):
     """Keeps per-store daily totals up to date as sales files arrive.
 
     Each micro-batch is merged into the current-state table; totals are
@@ -112,7 +117,7 @@ def load_store_day_totals(
         touched.unpersist()
         batch.unpersist()
 
-    _run(sales_stream(spark, source, files_per_batch), merge, checkpoint, "store_day_totals")
+    return _run(sales_stream(spark, source, files_per_batch), merge, checkpoint, "store_day_totals", every_seconds)
 
 
 def refresh_features(
@@ -126,7 +131,8 @@ def refresh_features(
     events: DataFrame,
     files_per_batch: int | None = None,
     buckets: int = 4,
-) -> None:
+    every_seconds: int | None = None,
+):
     """Keeps the feature table equal to a full rebuild as sales files arrive.
 
     Each micro-batch is merged into the current-state table; the series it
@@ -168,7 +174,7 @@ def refresh_features(
         series.unpersist()
         batch.unpersist()
 
-    _run(sales_stream(spark, source, files_per_batch), merge, checkpoint, "feature_refresh")
+    return _run(sales_stream(spark, source, files_per_batch), merge, checkpoint, "feature_refresh", every_seconds)
 
 
 __all__ = ["load_current_sales", "load_store_day_totals", "refresh_features"]

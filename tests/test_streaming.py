@@ -101,3 +101,21 @@ def test_feature_refresh_equals_rebuild_after_each_load(spark, loads, smallest_d
             read_feed(spark, smallest_dir, "city_events"),
         )
         assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_continuous_load_stops_and_resumes(spark, loads, scratch):
+    sales, parts = loads
+    source, table, ckpt = (os.path.join(scratch, x) for x in ("incoming", "table", "ckpt"))
+    os.makedirs(source)
+    _drop(parts[0], source, 0)
+    query = sales_stream.load_current_sales(spark, f"{source}/*", table, ckpt, every_seconds=1)
+    try:
+        query.processAllAvailable()
+        _drop(parts[1], source, 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    _drop(parts[2], source, 2)
+    sales_stream.load_current_sales(spark, f"{source}/*", table, ckpt)
+    want = rows_of(cleaning.current_sales(sales).select(*UPSERT).collect())
+    assert rows_of(state.state_rows(spark, table).select(*UPSERT).collect()) == want
