@@ -83,11 +83,11 @@ def recursive_mean_forecast(current: DataFrame, horizon: int = 14, window: int =
         ),
     )
     preds = hist.select("store_id", "product_id", F.posexplode(steps["preds"]).alias("_pos", "prediction"))
-    last_day = F.broadcast(current.agg(F.max("date").alias("_last")))
-    return preds.crossJoin(last_day).select(
+    last_day = current.agg(F.max("date")).scalar()
+    return preds.select(
         "store_id",
         "product_id",
         (F.col("_pos") + 1).cast("int").alias("h"),
-        F.date_add("_last", (F.col("_pos") + 1).cast("int")).alias("date"),
+        F.date_add(last_day, (F.col("_pos") + 1).cast("int")).alias("date"),
         "prediction",
     )

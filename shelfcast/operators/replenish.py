@@ -1,8 +1,7 @@
 """From forecasts and stock history to prioritised reorder quantities.
 
 The horizon starts at the first forecast day over all series; that single
-date is computed as a one-row aggregate and joined back with a broadcast, so
-no value is collected to the driver and the plan stays one lazy query.
+date is a scalar subquery of the same lazy plan.
 """
 
 from __future__ import annotations
@@ -24,12 +23,8 @@ def first_date(forecasts: DataFrame) -> DataFrame:
 
 def first_days(forecasts: DataFrame, days: int = DEFAULTS.horizon_days) -> DataFrame:
     """Forecast rows dated within ``days`` calendar days from the global first date."""
-    start = F.broadcast(first_date(forecasts))
-    return (
-        forecasts.crossJoin(start)
-        .where(F.to_date("date") <= F.date_add("first_date", days - 1))
-        .drop("first_date")
-    )
+    start = first_date(forecasts).scalar()
+    return forecasts.where(F.to_date("date") <= F.date_add(start, days - 1))
 
 
 def horizon_demand(forecasts: DataFrame, days: int = DEFAULTS.horizon_days) -> DataFrame:

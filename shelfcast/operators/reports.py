@@ -157,8 +157,7 @@ def kpis(forecasts: DataFrame, recs: DataFrame) -> DataFrame:
         F.count_distinct("product_id").cast("long").alias("products"),
         F.count_distinct("store_id").cast("long").alias("stores"),
     )
-    r = total(recs, "reorder_units").withColumnRenamed("total", "total_reorder")
-    return f.crossJoin(r)
+    return f.withColumn("total_reorder", total(recs, "reorder_units").scalar())
 
 
 def reorder_order(by_priority: bool = False) -> list[Column]:

@@ -87,10 +87,9 @@ def _labelled(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def training_mean_scored(labelled: DataFrame, cutoff: dt.date = DEFAULTS.cutoff) -> DataFrame:
-    """Test rows predicted by the mean label of the training rows (a one-row aggregate, broadcast)."""
+    """Test rows predicted by the mean label of the training rows (a scalar subquery)."""
     train, test = features.time_split(labelled, cutoff)
-    mean = F.broadcast(train.agg(F.avg(F.col("units_sold").cast("double")).alias("prediction")))
-    return test.crossJoin(mean)
+    return test.withColumn("prediction", train.agg(F.avg(F.col("units_sold").cast("double"))).scalar())
 
 
 def fit_and_score(spark: SparkSession, base_dir: str) -> DataFrame:
