@@ -13,6 +13,7 @@ from shelfcast.sources.feeds import read_feed
 
 def test_recursive_forecast_matches_a_loop(spark):
     start = dt.date(2025, 12, 20)
+    # made-up series, one with a null in its history and one with no known units
     series = {("T1", "P1"): [5, None, 7, 9, 4, 6, 8, 10, 3], ("T1", "P2"): [2], ("T2", "P1"): [None]}
     rows = [(start + dt.timedelta(days=i), s, p, u) for (s, p), us in series.items() for i, u in enumerate(us)]
     df = spark.createDataFrame(rows, "date date, store_id string, product_id string, units_sold long")

@@ -16,6 +16,7 @@ UTC = dt.timezone.utc
 
 
 def _sales_rows():
+    # made-up sales rows with awkward text: quotes, commas, tabs, accents, trailing spaces
     ts = dt.datetime(2025, 3, 1, 4, 5, 6, 123456, tzinfo=UTC)
     return [
         (1, "2025-03-01", "T1", "Shop, \"Main\"", "Town", "P1", "Crème brûlée 1 kg  ", "dairy", 5, 1.5, 7.5, 9, ts),
@@ -78,6 +79,7 @@ def test_fallback_reads_export_only_when_table_missing(spark, scratch):
 def test_bulk_load_types_cells_and_counts_rows(spark, scratch):
     exports = os.path.join(scratch, "exports")
     os.makedirs(exports)
+    # a made-up metrics export with padded, scientific and unparseable cells
     with open(os.path.join(exports, "model_metrics.csv"), "w", encoding="utf-8") as f:
         f.write("model,mae,rmse,r2,trained_at\nlag_7, 3.5 ,4,n/a,2025-01-01T00:00:00\nmean,1.5e0,,0.5,\n")
     open(os.path.join(exports, "forecasts.csv"), "w").close()

@@ -13,6 +13,7 @@ from shelfcast.operators import reports
 
 @pytest.fixture
 def fc(spark):
+    # made-up forecasts over three days, three stores and six products
     rows = [
         ("2025-10-0%d" % d, f"T{s}", f"P{p}", ["a", "b", None][p % 3], float(d * s + p))
         for d in range(1, 4)
