@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -52,13 +52,16 @@ def rolling_origin_mean(rows: DataFrame, first: dt.date, last: dt.date, step_day
     )
 
 
-def recursive_mean_forecast(current: DataFrame, horizon: int = 14, window: int = 7, label: str = "units_sold") -> DataFrame:
+def recursive_mean_forecast(
+    current: DataFrame, horizon: int = 14, window: int = 7, label: str = "units_sold", last_day: Column | None = None
+) -> DataFrame:
     """Forecast ``horizon`` days past the last sales day by feeding each mean back as history.
 
     Per series, the last ``window`` non-null values are gathered in date
     order (at most ``window`` per series); each step predicts the mean of the
     last ``window`` values of the history and appends it. Dates count from the
-    last sales day over all series.
+    last sales day over all series; pass ``last_day`` when a cheaper
+    expression of it is at hand.
     """
     known = current.where(F.col(label).isNotNull()).select("store_id", "product_id", "date", F.col(label).cast("double").alias("v"))
     recent = known.withColumn(
@@ -83,7 +86,8 @@ def recursive_mean_forecast(current: DataFrame, horizon: int = 14, window: int =
         ),
     )
     preds = hist.select("store_id", "product_id", F.posexplode(steps["preds"]).alias("_pos", "prediction"))
-    last_day = current.agg(F.max("date")).scalar()
+    if last_day is None:
+        last_day = current.agg(F.max("date")).scalar()
     return preds.select(
         "store_id",
         "product_id",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULTS
+from shelfcast.functions.dates import iso_date
 from shelfcast.operators import backtest, evaluate, features, models
 from shelfcast.sources.tables import materialize
 from shelfcast.plans import common, sql
@@ -245,7 +246,10 @@ FROM origins o LEFT JOIN scored s USING (origin) GROUP BY o.origin
 
 def recursive_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fourteen days past the data per series, each day's trailing mean fed back as history."""
-    return backtest.recursive_mean_forecast(common.current(spark, base_dir, columns=["units_sold"]))
+    # The latest valid sale day is the same before and after the dedupe, so it
+    # comes from a one-column scan instead of a second dedupe.
+    last_day = common.sales(spark, base_dir).select(iso_date("sale_date").alias("d")).agg(F.max("d")).scalar()
+    return backtest.recursive_mean_forecast(common.current(spark, base_dir, columns=["units_sold"]), last_day=last_day)
 
 
 def category_forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
