@@ -87,6 +87,15 @@ def _labelled(spark: SparkSession, base_dir: str) -> DataFrame:
     return common.feature_table(spark, base_dir).where(F.col("units_sold").isNotNull())
 
 
+def _labelled_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled feature rows written once, for jobs that read them in two branches.
+
+    The training mean and the scored test rows both come from these rows;
+    reading one written copy avoids building the features twice.
+    """
+    return materialize(spark, _labelled(spark, base_dir), "labelled_features")
+
+
 def training_mean_scored(labelled: DataFrame, cutoff: dt.date = DEFAULTS.cutoff) -> DataFrame:
     """Test rows predicted by the mean label of the training rows (a scalar subquery)."""
     train, test = features.time_split(labelled, cutoff)
@@ -95,7 +104,7 @@ def training_mean_scored(labelled: DataFrame, cutoff: dt.date = DEFAULTS.cutoff)
 
 def fit_and_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """The training-mean model fitted on training rows and scored on the test rows."""
-    scored = training_mean_scored(_labelled(spark, base_dir))
+    scored = training_mean_scored(_labelled_once(spark, base_dir))
     return scored.select(*TEST_KEY, "prediction", F.lit("training_mean").alias("model"))
 
 
@@ -151,7 +160,7 @@ def baseline_predictions(labelled: DataFrame, cutoff: dt.date = DEFAULTS.cutoff)
 
 
 def _baseline_board(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    stacked = baseline_predictions(_labelled(spark, base_dir))
+    stacked = baseline_predictions(_labelled_once(spark, base_dir))
     return stacked, evaluate.leaderboard_raw(stacked, BASELINE_MODELS)
 
 
@@ -230,7 +239,7 @@ BACKTEST_LAST_ORIGIN = dt.date(2025, 12, 25)
 
 def rolling_origin_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The training-mean model re-fitted at weekly origins and scored on the following week."""
-    return backtest.rolling_origin_mean(_labelled(spark, base_dir), BACKTEST_FIRST_ORIGIN, BACKTEST_LAST_ORIGIN)
+    return backtest.rolling_origin_mean(_labelled_once(spark, base_dir), BACKTEST_FIRST_ORIGIN, BACKTEST_LAST_ORIGIN)
 
 
 ROLLING_ORIGIN_SQL = f"""
