@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.llm import fingerprints, mixing, pieces, quality
+from shelfcast.llm import fingerprints, lines, mixing, pieces, quality
 from shelfcast.llm.text import read_documents
 
 
@@ -39,3 +39,8 @@ def piece_digests(spark: SparkSession, base_dir: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """How alike each document's fingerprint is to that of an edited copy and of the next document."""
     return fingerprints.compare_with_edits(read_documents(spark, base_dir))
+
+
+def line_templates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines that recur across documents, and how many lines went."""
+    return lines.drop_recurring_lines(read_documents(spark, base_dir)).select("doc_id", "n_dropped", "text")
