@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.llm import fingerprints, lines, mixing, pieces, quality
+from shelfcast.llm import fingerprints, lines, mixing, pieces, quality, repeats
 from shelfcast.llm.text import read_documents
 
 
@@ -44,3 +44,8 @@ def edit_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
 def line_templates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the lines that recur across documents, and how many lines went."""
     return lines.drop_recurring_lines(read_documents(spark, base_dir)).select("doc_id", "n_dropped", "text")
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes or more that occur earlier."""
+    return repeats.remove_repeats(read_documents(spark, base_dir), with_text=False)
