@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.llm import fingerprints, lines, mixing, pieces, quality, repeats
+from shelfcast.llm import fingerprints, lines, mixing, near_copies, pieces, quality, repeats
 from shelfcast.llm.text import read_documents
 
 
@@ -49,3 +49,8 @@ def line_templates(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of each document without passages of 100 bytes or more that occur earlier."""
     return repeats.remove_repeats(read_documents(spark, base_dir), with_text=False)
+
+
+def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near copies of each document: at least 85% of all their runs of four words in common."""
+    return near_copies.near_copies(read_documents(spark, base_dir), size=4, similarity=0.85)
