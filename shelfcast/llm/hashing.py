@@ -21,9 +21,10 @@ def _powers(factor: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-#: A random-looking value for each byte, and one table in which A-Z count as a-z.
+#: A random-looking value for each byte.
 VALUES = mix(np.arange(1, 257, dtype=np.uint64))
-LOWER_VALUES = VALUES[[b + 32 if 65 <= b <= 90 else b for b in range(256)]]
+#: Each byte, with a-z for A-Z.
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 IS_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _tables: dict[str, np.ndarray] = {}
 
@@ -50,15 +51,22 @@ class PrefixHash:
         return mix((self.sums[length:] - self.sums[:n]) * _tables["down"][:n]) if n > 0 else np.empty(0, np.uint64)
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A hash for each word (run without ASCII white space) of ``text``, A-Z counting as a-z."""
-    data, parts, at = np.frombuffer(text, np.uint8), [], 0
+def hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word (run without ASCII white space) of ``text`` and its last two bytes as a number; A-Z count as a-z."""
+    data, hashes, endings, at = np.frombuffer(text, np.uint8), [], [], 0
     while at < len(data):
         end = min(at + CHUNK, len(data))
         while end < len(data) and not IS_SPACE[data[end]]:  # a word stays in one chunk
             end += 1
-        chunk = data[at:end]
+        chunk = LOWER[data[at:end]]
         edges = np.flatnonzero(np.diff(np.concatenate(([True], IS_SPACE[chunk], [True]))))
-        parts.append(PrefixHash(chunk, LOWER_VALUES).of(edges[::2], edges[1::2]))
+        starts, stops = edges[::2], edges[1::2]
+        hashes.append(PrefixHash(chunk).of(starts, stops))
+        endings.append(chunk[stops - 1].astype(np.int32) + np.where(stops - starts > 1, chunk[stops - 2].astype(np.int32) << 8, 0))
         at = end
-    return np.concatenate(parts) if parts else np.empty(0, np.uint64)
+    return (np.concatenate(hashes), np.concatenate(endings)) if hashes else (np.empty(0, np.uint64), np.empty(0, np.int32))
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """The hashes of :func:`hashed_words`."""
+    return hashed_words(text)[0]

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.llm import fingerprints, lines, mixing, near_copies, pieces, quality, repeats
+from shelfcast.llm import class_model, fingerprints, lines, mixing, near_copies, pieces, quality, repeats
 from shelfcast.llm.text import read_documents
 
 
@@ -54,3 +55,9 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near copies of each document: at least 85% of all their runs of four words in common."""
     return near_copies.near_copies(read_documents(spark, base_dir), size=4, similarity=0.85)
+
+
+def class_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class-model and word-by-word scores of each document; about a seventh of them is held out from training."""
+    learnt = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2
+    return class_model.score_documents(read_documents(spark, base_dir), learnt)
