@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import class_model, fingerprints, lines, mixing, near_copies, pieces, quality, repeats
+from shelfcast.llm import class_model, fingerprints, lines, mixing, near_copies, personal_data, pieces, quality, repeats
 from shelfcast.llm.text import read_documents
 
 
@@ -61,3 +61,10 @@ def class_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class-model and word-by-word scores of each document; about a seventh of them is held out from training."""
     learnt = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2
     return class_model.score_documents(read_documents(spark, base_dir), learnt)
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document holds personal data, with a digest of the strict matches."""
+    found = personal_data.find_personal_data(read_documents(spark, base_dir))
+    digest = F.sha2(F.col("strict").cast("binary"), 256).alias("base_sha256")
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", digest, "spans")
