@@ -21,11 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.hashing import mix, word_hashes
+from shelfcast.llm.marks import split_marked
 from shelfcast.llm.text import full_text
 from shelfcast.sources.tables import materialize
 
 RATIO = 1.4  # sets of sizes up to this factor apart are cut alike
-SEGMENT = 256  # shingles of a document compared in one row, on average
+FRAGMENTS = 16  # parts in which the overlap of a pair is counted
+SKETCH = 64  # smallest hashes of a set, from which its similarity to others is estimated
+MARGIN = 0.3  # pairs whose estimate is so far too low are not compared
 
 
 def shingles(text: bytes, size: int) -> np.ndarray:
@@ -61,17 +64,19 @@ def _fragment_keys(own: np.ndarray, similarity: float) -> list[np.ndarray]:
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n_shingles, content): documents with equal sets have equal content."""
+    """(doc_id, n_shingles, content, sketch): documents with equal sets have equal content."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(t.as_buffer(), size) for t in batch.column(1)]
             content = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
+            sizes = pa.array([len(s) for s in sets], pa.int64())
+            sketches = pa.array([(s[:SKETCH] >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in sets], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(content)], ["doc_id", "n_shingles", "content"]
+                [batch.column(0), sizes, pa.array(content), sketches], ["doc_id", "n_shingles", "content", "sketch"]
             )
 
-    return docs.mapInArrow(measure, "doc_id long, n_shingles long, content long")
+    return docs.mapInArrow(measure, "doc_id long, n_shingles long, content long, sketch array<int>")
 
 
 def _shared_fragments(docs: DataFrame, size: int, similarity: float) -> DataFrame:
@@ -106,31 +111,40 @@ def _shared_fragments(docs: DataFrame, size: int, similarity: float) -> DataFram
     return shared.select("key", F.explode(members).alias("doc_id"))
 
 
+def _likely(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` whose sketches don't rule out a link.
+
+    Of the 64 smallest hashes of both sets, a pair at the threshold has so
+    few in common less than once in a hundred million times.
+    """
+    sketch = lambda side: sets.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"of_{side}"))
+    both = pairs.join(sketch("a"), "a").join(sketch("b"), "b")
+    # Sketches are in the order of unsigned numbers.
+    unsigned = lambda c: F.transform(c, lambda v: F.pmod(v.cast("bigint"), F.lit(1 << 32)))
+    union = F.slice(F.sort_array(F.array_union(unsigned("of_a"), unsigned("of_b"))), 1, SKETCH)
+    estimated = both.withColumn("union", union)
+    common = F.size(F.array_intersect(F.array_intersect("union", unsigned("of_a")), unsigned("of_b")))
+    return estimated.where(common >= (similarity - MARGIN) * F.size("union")).select(pairs.columns)
+
+
 def _overlaps(texts: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     """Adds ``common``, the number of shingles that a and b share: counted per fragment, then summed."""
 
     def fragment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, n in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 own = shingles(text.as_buffer(), size)
-                cuts = np.searchsorted(_places(own, n), np.arange(n + 1, dtype=np.uint64)).astype(np.int32)
+                cuts = np.searchsorted(_places(own, FRAGMENTS), np.arange(FRAGMENTS + 1, dtype=np.uint64)).astype(np.int32)
                 hashes = pa.ListArray.from_arrays(pa.array(cuts), pa.array(own.view(np.int64)))
-                ids, cut = np.full(n, doc_id, np.int64), np.full(n, n, np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array(cut), pa.array(np.arange(n, dtype=np.int32)), hashes], ["doc_id", "cut", "fragment", "hashes"]
-                )
-
-    # Both sides of a pair are cut alike, into parts that fit a row.
-    parts_of = F.pow(F.lit(2.0), F.greatest(F.lit(0.0), F.ceil(F.log2(F.greatest("n_a", "n_b") / F.lit(SEGMENT))).cast("double"))).cast("int")
-    pairs = pairs.withColumn("cut", parts_of)
-    wanted = pairs.select(F.col("a").alias("doc_id"), "cut").union(pairs.select("b", "cut")).distinct()
-    parts = texts.join(wanted, "doc_id").select("doc_id", "text", "cut").mapInArrow(
-        fragment, "doc_id long, cut int, fragment int, hashes array<long>"
-    )
+                ids = np.full(FRAGMENTS, doc_id, np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.arange(FRAGMENTS, dtype=np.int32)), hashes], ["doc_id", "fragment", "hashes"])
+
+    compared, _ = split_marked(texts, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")))
+    parts = compared.mapInArrow(fragment, "doc_id long, fragment int, hashes array<long>")
     parts = materialize(texts.sparkSession, parts, "fragments")
-    left = parts.select(F.col("doc_id").alias("a"), "cut", "fragment", F.col("hashes").alias("of_a"))
-    right = parts.select(F.col("doc_id").alias("b"), "cut", "fragment", F.col("hashes").alias("of_b"))
-    counted = pairs.join(left, ["a", "cut"]).join(right, ["b", "cut", "fragment"])
+    left = parts.select(F.col("doc_id").alias("a"), "fragment", F.col("hashes").alias("of_a"))
+    right = parts.select(F.col("doc_id").alias("b"), "fragment", F.col("hashes").alias("of_b"))
+    counted = pairs.join(left, "a").join(right, ["b", "fragment"])
     partial = F.size(F.array_intersect("of_a", "of_b"))
     return counted.groupBy("a", "b", "n_a", "n_b").agg(F.sum(partial).alias("common"))
 
@@ -188,7 +202,7 @@ def near_copies(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> Data
         F.when(F.col("a") < F.col("b"), F.col("n_a")).otherwise(F.col("n_b")).alias("n_a"),
         F.when(F.col("a") < F.col("b"), F.col("n_b")).otherwise(F.col("n_a")).alias("n_b"),
     ).distinct()
-    compared = _overlaps(texts, materialize(spark, ordered, "candidates"), size)
+    compared = _overlaps(texts, materialize(spark, _likely(ordered, sets, similarity), "candidates"), size)
     percent = round(100 * similarity)
     links = materialize(spark, compared.where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))), "near_links")
     found = components(links)

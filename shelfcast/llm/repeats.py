@@ -2,7 +2,7 @@
 
 Sorting all suffixes of a corpus would put equal passages side by side. This
 job sorts only suffixes at sampled places, and compares them by hashes. Of
-each 100-byte string, the 32-byte string in it with the smallest hash is its
+each 100-byte string, the 48-byte string in it with the smallest hash is its
 anchor, so equal passages have their anchors at equal places. Suffixes are
 sorted by the hash of their anchor, then by the hash of all the text whose
 100-byte strings share it, both from prefix sums of polynomial hashes:
@@ -11,8 +11,8 @@ sorted by the hash of their anchor, then by the hash of all the text whose
 - Where only the anchors are equal, a passage begins or ends nearby. There, and
   only there, the 100-byte strings are compared one by one, again by hash.
 
-Hashes have 64 bits, and a string counts as a repeat if two of them agree
-(that of the anchor or the string, and one from other byte values).
+A string counts as a repeat if two hashes agree, of 64 and 40 bits: that of its
+anchor and one of the text around it, or two of its own from different values.
 """
 
 from __future__ import annotations
@@ -26,10 +26,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.hashing import CHUNK, VALUES, PrefixHash, mix
+from shelfcast.llm.marks import split_marked
 from shelfcast.llm.text import full_text
 from shelfcast.sources.tables import materialize
 
-LENGTH, ANCHOR = 100, 32
+LENGTH, ANCHOR = 100, 48
 CHECK_VALUES = mix(VALUES)
 SPANS = "array<struct<doc_id: bigint, start: bigint, end: bigint>>"
 
@@ -75,14 +76,16 @@ def _rows(keys, around, doc_ids, first, last, schema) -> Iterator[pa.RecordBatch
     )
     bounds = np.searchsorted(repeats, np.concatenate((heads, [len(keys)]))).astype(np.int32)
     lists = pa.ListArray.from_arrays(pa.array(bounds), spans, mask=pa.array(bounds[1:] == bounds[:-1]))
-    columns = [keys[heads].view(np.int64), around[heads].view(np.int64), doc_ids[heads], first[heads], last[heads]]
+    # Narrow values, as these rows are most of what is shuffled.
+    place = (first[heads] << 7) | (last[heads] - first[heads])
+    columns = [keys[heads].view(np.int64), (around[heads] >> np.uint64(24)).view(np.int64), doc_ids[heads], place]
     for batch in pa.table([*map(pa.array, columns), lists], schema=schema).to_batches(max_chunksize=50_000):
         yield batch
 
 
-ROWS = f"key long, around long, doc_id long, first long, last long, repeats {SPANS}"
+ROWS = f"key long, around long, doc_id long, place long, repeats {SPANS}"
 ARROW_ROWS = pa.schema(
-    [(n, pa.int64()) for n in ("key", "around", "doc_id", "first", "last")]
+    [(n, pa.int64()) for n in ("key", "around", "doc_id", "place")]
     + [("repeats", pa.list_(pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])))]
 )
 
@@ -125,10 +128,12 @@ def _edge_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _repeated(rows: DataFrame) -> DataFrame:
     """Rows of one key side by side: adds ``repeated`` (the same text occurs earlier) and ``mixed`` (the key has different texts)."""
     by_key = Window.partitionBy("key")
-    order = Window.partitionBy("key", "around").orderBy("doc_id", "first")
-    return rows.withColumn("mixed", F.min("around").over(by_key) != F.max("around").over(by_key)).withColumn(
+    order = Window.partitionBy("key", "around").orderBy("doc_id", "place")
+    told = rows.withColumn("mixed", F.min("around").over(by_key) != F.max("around").over(by_key)).withColumn(
         "repeated", F.row_number().over(order) > 1
     )
+    first = F.shiftright("place", 7)
+    return told.select("*", first.alias("first"), (first + F.col("place").bitwiseAND(127)).alias("last")).drop("place")
 
 
 def _spans(rows: DataFrame) -> DataFrame:
@@ -165,9 +170,11 @@ def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
     anchors = _repeated(texts.mapInArrow(_anchors, ROWS))
     told = materialize(docs.sparkSession, anchors.where("repeated or mixed or repeats is not null").drop("key", "around"), "repeats")
     edges = told.where("mixed and not repeated").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("edges"))
-    strings = texts.join(edges, "doc_id").select("doc_id", "text", "edges").mapInArrow(_edge_strings, ROWS)
+    edges = materialize(docs.sparkSession, edges, "edges")
+    near_edges, _ = split_marked(texts, edges.select("doc_id"))
+    strings = near_edges.join(edges, "doc_id").select("doc_id", "text", "edges").mapInArrow(_edge_strings, ROWS)
     spans = _spans(told).unionByName(_spans(_repeated(strings)))
-    found = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    found = materialize(docs.sparkSession, spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated_spans")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,4 +189,6 @@ def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
     fields = [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())]
     fields += [("kept", pa.binary())] if with_text else []
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text
-    return texts.join(found, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(clean, schema)
+    touched, whole = split_marked(texts, found.select("doc_id"))
+    cut = touched.join(found, "doc_id", "left").select("doc_id", "text", "spans")
+    return cut.unionByName(whole.withColumn("spans", F.lit(None).cast(found.schema["spans"].dataType))).mapInArrow(clean, schema)
