@@ -97,8 +97,15 @@ def _gather(found: list[tuple[np.ndarray, ...]], doc_ids: list[int]) -> Iterator
         yield from _rows(keys, around, ids, first, last, ARROW_ROWS)
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _few(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, which bound the memory of the arrays made from them."""
     for batch in batches:
+        for k in range(0, batch.num_rows, rows):
+            yield batch.slice(k, rows)
+
+
+def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _few(batches):
         found, ids = [], []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             for part in _stretches(text.as_buffer()):
@@ -109,7 +116,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _edge_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each 100-byte string of the given stretches, with two hashes."""
-    for batch in batches:
+    for batch in _few(batches):
         found, ids = [], []
         for doc_id, text, edges in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
             first, last = (edges.values.field(k).to_numpy() for k in (0, 1))
@@ -177,7 +184,7 @@ def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
     found = materialize(docs.sparkSession, spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated_spans")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             rows = []
             for doc_id, text, cut in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
                 at = [cut.values.field(k).to_numpy() for k in (0, 1)] if cut.is_valid else [np.empty(0, np.int64)] * 2
