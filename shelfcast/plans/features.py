@@ -192,10 +192,12 @@ FEATURE_TABLE_SQL = f"WITH {sql.FEATURE_TABLE} SELECT * FROM feature_table"
 def time_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and date range of the training and test parts of the feature table."""
     ft = common.feature_table(spark, base_dir).where(F.col("date").isNotNull())
+    splits = spark.createDataFrame([("train",), ("test",)], "split string")
     split = F.when(F.col("date") < F.lit(DEFAULTS.cutoff), F.lit("train")).otherwise(F.lit("test"))
-    return ft.groupBy(split.alias("split")).agg(
+    found = ft.groupBy(split.alias("split")).agg(
         F.count(F.lit(1)).alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
     )
+    return splits.join(found, "split", "left").fillna(0, ["rows"])
 
 
 TIME_SPLIT_SQL = f"""

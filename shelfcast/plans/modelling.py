@@ -62,10 +62,10 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _train_and_score(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    ft = materialize(spark, models.model_rows(common.feature_table(spark, base_dir)), "model_rows")
+    ft = materialize(spark, common.feature_table(spark, base_dir), "model_rows")
     train, test = features.time_split(ft, DEFAULTS.cutoff)
     model = models.fit(train, name, DEFAULTS)
-    return models.score(model, test).select(*TEST_KEY, "prediction")
+    return models.score(model, models.model_rows(test)).select(*TEST_KEY, "prediction")
 
 
 def random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,6 +147,33 @@ SELECT count(*)::BIGINT AS rows, sqrt(avg((units_sold - prediction) ^ 2)) AS rms
 """
 
 
+def r2(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of the variance of units on the test rows that the trailing-mean forecaster explains."""
+    return evaluate.evaluate(_trailing_mean_test(spark, base_dir)).select("rows", "r2")
+
+
+R2_SQL = f"""
+WITH {sql.FEATURE_TABLE}, {_STANDIN}
+SELECT count(*)::BIGINT AS rows,
+       1 - sum((units_sold - prediction) ^ 2) / nullif(sum((units_sold - (SELECT avg(units_sold::DOUBLE) FROM test)) ^ 2), 0) AS r2 FROM test
+"""
+
+
+def forecast_bias_alert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of seven or more rows in which a series' trailing-mean forecast missed in the same direction."""
+    return evaluate.one_sided_runs(_trailing_mean_test(spark, base_dir), min_days=7)
+
+
+FORECAST_BIAS_ALERT_SQL = f"""
+WITH {sql.FEATURE_TABLE}, {_STANDIN},
+signed AS (SELECT store_id, product_id, date, units_sold - prediction AS error, sign(units_sold - prediction) AS side,
+  row_number() OVER (PARTITION BY store_id, product_id ORDER BY date)
+  - row_number() OVER (PARTITION BY store_id, product_id, sign(units_sold - prediction) ORDER BY date) AS run FROM test)
+SELECT store_id, product_id, min(date) AS first_date, max(date) AS last_date, count(*)::BIGINT AS days, avg(error) AS mean_error
+FROM signed WHERE side <> 0 GROUP BY store_id, product_id, side, run HAVING count(*) >= 7
+"""
+
+
 def baseline_predictions(labelled: DataFrame, cutoff: dt.date = DEFAULTS.cutoff) -> DataFrame:
     """Test rows stacked once per baseline forecaster: (key, units_sold, model, prediction)."""
     scored = training_mean_scored(labelled, cutoff).withColumnRenamed("prediction", "training_mean")

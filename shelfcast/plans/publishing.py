@@ -16,7 +16,8 @@ def csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sales feed exported as header CSV and read back with its declared schema."""
     root = run_dir(spark, "csv_scan")
     csv_io.write_csv(common.sales(spark, base_dir), f"{root}/store_sales", single_file=False)
-    return csv_io.read_csv(spark, f"{root}/store_sales", STORE_SALES)
+    # Names may hold line breaks.
+    return csv_io.read_csv(spark, f"{root}/store_sales", STORE_SALES, multi_line=True)
 
 
 def result_scan(spark: SparkSession, base_dir: str) -> DataFrame:
