@@ -8,6 +8,10 @@ share a fragment are compared with the one among them that shares most with
 others, which is usually what the rest was copied from: their overlap is
 counted fragment by fragment and summed per pair. Equal sets are one class
 from the start and never compared.
+
+A document can miss that centre narrowly and still be linked with another copy,
+one with the same edits. Groups between which there were such near misses are
+joined again by their rarest single shingles, such as those of a shared edit.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ RATIO = 1.4  # sets of sizes up to this factor apart are cut alike
 FRAGMENTS = 16  # parts in which the overlap of a pair is counted
 SKETCH = 64  # smallest hashes of a set, from which its similarity to others is estimated
 MARGIN = 0.3  # pairs whose estimate is so far too low are not compared
+SMALL = 64  # in sets up to this size, all fragments that a pair shares may be empty
 
 
 def shingles(text: bytes, size: int) -> np.ndarray:
@@ -60,6 +65,9 @@ def _fragment_keys(own: np.ndarray, similarity: float) -> list[np.ndarray]:
         places = _places(own, fragments)
         cuts = np.concatenate(([0], np.flatnonzero(places[1:] != places[:-1]) + 1, [len(own)]))
         keys.append(mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(places[cuts[:-1]] + np.uint64(at << 32))))
+        if len(own) <= SMALL and len(cuts) <= fragments:
+            # Linked sets also share one of their first hashes, as many as may differ and one more.
+            keys.append(mix(own[: len(own) - math.ceil(similarity * len(own) - 1e-9) + 1] + np.uint64(at)))
     return keys
 
 
@@ -127,8 +135,8 @@ def _likely(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return estimated.where(common >= (similarity - MARGIN) * F.size("union")).select(pairs.columns)
 
 
-def _overlaps(texts: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
-    """Adds ``common``, the number of shingles that a and b share: counted per fragment, then summed."""
+def _fragments(texts: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+    """(doc_id, fragment, hashes): the sets of all documents in ``pairs``, in parts."""
 
     def fragment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,13 +148,43 @@ def _overlaps(texts: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.arange(FRAGMENTS, dtype=np.int32)), hashes], ["doc_id", "fragment", "hashes"])
 
     compared, _ = split_marked(texts, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")))
-    parts = compared.mapInArrow(fragment, "doc_id long, fragment int, hashes array<long>")
-    parts = materialize(texts.sparkSession, parts, "fragments")
+    return materialize(texts.sparkSession, compared.mapInArrow(fragment, "doc_id long, fragment int, hashes array<long>"), "fragments")
+
+
+def _compare(pairs: DataFrame, parts: DataFrame, similarity: float) -> DataFrame:
+    """Adds ``linked`` to pairs: their common shingles are counted per fragment, then summed."""
     left = parts.select(F.col("doc_id").alias("a"), "fragment", F.col("hashes").alias("of_a"))
     right = parts.select(F.col("doc_id").alias("b"), "fragment", F.col("hashes").alias("of_b"))
     counted = pairs.join(left, "a").join(right, ["b", "fragment"])
-    partial = F.size(F.array_intersect("of_a", "of_b"))
-    return counted.groupBy("a", "b", "n_a", "n_b").agg(F.sum(partial).alias("common"))
+    common = F.sum(F.size(F.array_intersect("of_a", "of_b")))
+    union = F.sum(F.size("of_a") + F.size("of_b")) - common
+    compared = counted.groupBy("a", "b").agg((100 * common >= round(100 * similarity) * union).alias("linked"))
+    return materialize(pairs.sparkSession, compared, "compared")
+
+
+def _second_looks(compared: DataFrame, found: DataFrame, parts: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a, b) that could join two groups between which there was a near miss.
+
+    Linked sets share one of their rarest shingles, as many as may differ and
+    one more. Only documents of different groups are paired.
+    """
+    of = lambda side: found.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}"))
+    missed = compared.where(~F.col("linked")).join(of("a"), "a", "left").join(of("b"), "b", "left")
+    missed = missed.select(F.coalesce("in_a", "a").alias("in_a"), F.coalesce("in_b", "b").alias("in_b")).where("in_a != in_b")
+    groups = missed.select(F.explode(F.array("in_a", "in_b")).alias("component")).distinct()
+    nodes = compared.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(found, "node", "left")
+    again = nodes.select(F.col("node").alias("doc_id"), F.coalesce("component", "node").alias("component")).join(groups, "component", "left_semi")
+    held = parts.join(again, "doc_id").select("doc_id", "component", F.explode("hashes").alias("shingle"))
+    shared = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), (F.min("component") != F.max("component")).alias("mixed"))
+    own = Window.partitionBy("doc_id")
+    ranked = held.join(shared, "shingle").withColumn("size", F.count(F.lit(1)).over(own))
+    ranked = ranked.withColumn("rank", F.row_number().over(own.orderBy("n", "shingle")))
+    rare = ranked.where((F.col("rank") <= F.col("size") - F.ceil(similarity * F.col("size") - 1e-6) + 1) & F.col("mixed"))
+    rare = materialize(parts.sparkSession, rare.select("shingle", "doc_id", "component", "size"), "rare_shingles")
+    other = rare.select("shingle", F.col("doc_id").alias("b"), F.col("component").alias("in_b"), F.col("size").alias("n_b"))
+    pairs = rare.withColumnRenamed("doc_id", "a").join(other, "shingle").where("a < b and component != in_b")
+    pairs = pairs.where(F.least("size", "n_b") >= similarity * F.greatest("size", "n_b") - 1e-6)
+    return pairs.select("a", "b").distinct().join(compared, ["a", "b"], "left_anti")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -194,17 +232,15 @@ def near_copies(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> Data
     pairs = (
         ranked.join(centres, "key")
         .select(F.col("class_id").alias("a"), (-F.col("c.id")).alias("b"), F.col("n_shingles").alias("n_a"), F.col("c.n_shingles").alias("n_b"))
-        .where((F.col("a") != F.col("b")) & (F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b")))
+        .where((F.col("a") != F.col("b")) & (F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-6))
     )
-    ordered = pairs.select(
-        F.least("a", "b").alias("a"),
-        F.greatest("a", "b").alias("b"),
-        F.when(F.col("a") < F.col("b"), F.col("n_a")).otherwise(F.col("n_b")).alias("n_a"),
-        F.when(F.col("a") < F.col("b"), F.col("n_b")).otherwise(F.col("n_a")).alias("n_b"),
-    ).distinct()
-    compared = _overlaps(texts, materialize(spark, _likely(ordered, sets, similarity), "candidates"), size)
-    percent = round(100 * similarity)
-    links = materialize(spark, compared.where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))), "near_links")
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = materialize(spark, _likely(pairs, sets, similarity), "candidates")
+    parts = _fragments(texts, pairs, size)
+    compared = _compare(pairs, parts, similarity)
+    found = components(compared.where("linked").select("a", "b"))
+    pairs = materialize(spark, _likely(_second_looks(compared, found, parts, similarity), sets, similarity), "candidates")
+    links = compared.unionByName(_compare(pairs, parts, similarity)).where("linked").select("a", "b")
     found = components(links)
     degree = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("class_id")).agg(F.count(F.lit(1)).alias("n_links"))
     labelled = members.join(found.withColumnRenamed("node", "class_id"), "class_id", "left").join(degree, "class_id", "left")

@@ -130,7 +130,8 @@ def test_repeats_match_brute_force(docs, rows):
         assert bytes(got[doc_id].kept) == bytes(b for b, g in zip(data, gone) if not g)
 
 
-def test_near_copies_match_brute_force(docs, rows):
+def linked_groups(rows):
+    """By comparing all pairs: each document's runs of five words, and the smallest id that it reaches by links."""
     sets = {r[0]: {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if (w := words((r[1] or "").lower())) else set() for r in rows}
     group = {k: k for k in sets}
     for a in sets:
@@ -138,12 +139,28 @@ def test_near_copies_match_brute_force(docs, rows):
             if a < b and sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if g == high else g for k, g in group.items()}
+    return sets, group
+
+
+def test_near_copies_match_brute_force(docs, rows):
+    sets, group = linked_groups(rows)
     found = near_copies.near_copies(docs).collect()
     assert {r.doc_id: r.component_id for r in found} == group
     assert {r.doc_id: r.n_shingles for r in found} == {k: len(s) for k, s in sets.items()}
     assert {r.doc_id for r in near_copies.drop_near_copies(docs).collect()} == set(group.values())
 
 
+def test_copies_linked_only_by_shared_edits(spark):
+    rnd = random.Random(5)
+    base, rows = prose(rnd, 60).split(), []
+    for k in range(150):  # made-up copies, most of them too far from the original
+        edits = set(rnd.sample(range(0, 60, 4), rnd.choice((1, 2, 3, 3, 4))))
+        rows.append((k, " ".join(f"edit{i}" if i in edits else w for i, w in enumerate(base))))
+    rows += [(200 + k, " ".join(f"w{k // 2}x{i}" for i in range(9 + k % 2))) for k in range(40)]  # short pairs, 5 of 6 runs shared
+    got = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == linked_groups(rows)[1]
+
+
 def test_recurring_lines_keep_the_first(docs):
     got = {r.doc_id: r for r in lines.drop_recurring_lines(docs).collect()}
     printed = [k for k, r in got.items() if r.text and "Printed on page" in r.text]
