@@ -101,7 +101,9 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, buckets: int =
     ``record_id``. Only (month, bucket) partitions that receive a winning row
     are rewritten: the merged partitions are first written to a staging
     folder, then swapped in with a dynamic partition overwrite, so the table
-    is never overwritten while it is being read.
+    is never overwritten while it is being read. A table keeps its number of
+    ``buckets``: merging with another one is an error, as the stored rows of
+    a key would not be found.
     """
     updates = prepare_batch(batch, buckets)
     existing = read_state(spark, path)
@@ -110,6 +112,9 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, buckets: int =
         # Nothing is read from the table yet, so the first batch is written in place.
         _write(updates, path, dynamic=True)
         return
+    months = F.broadcast(updates.select("month").distinct())
+    if not existing.join(months, "month", "left_semi").where(F.col("bucket") != series_bucket(buckets)).isEmpty():
+        raise ValueError(f"{path} was written with another number of buckets than {buckets}; rebuild it to change the number")
     # (month, bucket) pairs are bounded by months x buckets, so broadcasting them is safe.
     candidates = F.broadcast(updates.select(*PARTITION_COLUMNS).distinct())
     old = existing.join(candidates, list(PARTITION_COLUMNS), "left_semi").select(*STATE_COLUMNS, *PARTITION_COLUMNS)

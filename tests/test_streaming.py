@@ -119,3 +119,10 @@ def test_continuous_load_stops_and_resumes(spark, loads, scratch):
     sales_stream.load_current_sales(spark, f"{source}/*", table, ckpt)
     want = rows_of(cleaning.current_sales(sales).select(*UPSERT).collect())
     assert rows_of(state.state_rows(spark, table).select(*UPSERT).collect()) == want
+
+
+def test_state_table_keeps_its_number_of_buckets(spark, loads, scratch):
+    path, (_, parts) = os.path.join(scratch, "bucketed"), loads
+    state.merge_into(spark, path, parts[0])
+    with pytest.raises(ValueError, match="buckets"):
+        state.merge_into(spark, path, parts[0], buckets=8)
