@@ -19,7 +19,8 @@ from shelfcast.llm.text import full_text, words
 from shelfcast.sources.tables import materialize
 
 # Bits of the hash that each histogram reads, and how many histograms follow one another.
-BITS, LEVELS = 16, 3
+# A source has at most 2^BITS buckets at a time, however many documents it has.
+BITS, LEVELS = 10, 5
 SOURCE = ["no_source", "source"]
 
 
@@ -58,21 +59,17 @@ def _thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
     """Per source, the hash below which documents fill its ``budget`` (words)."""
     # prefix: the leading hash bits of the bucket in which the budget runs out.
     found = budgets.select(*SOURCE, "budget", F.lit(0).cast("long").alias("prefix"))
+    upto = F.sum("words").over(Window.partitionBy(*SOURCE).orderBy("bucket"))
     for level in range(1, LEVELS + 1):
-        inside = sized.withColumn("bucket", F.shiftright("draw", BITS * (LEVELS - level)))
-        if level > 1:
-            keys = found.select(*SOURCE, F.col("prefix").alias("_prefix"))
-            inside = inside.withColumn("_prefix", F.shiftright("bucket", BITS)).join(keys, [*SOURCE, "_prefix"], "left_semi")
-        histogram = inside.groupBy(*SOURCE, "bucket").agg(F.sum("size").alias("words"))
-        upto = F.sum("words").over(Window.partitionBy(*SOURCE).orderBy("bucket"))
-        crossed = (
-            histogram.withColumn("upto", upto)
-            .join(found.select(*SOURCE, "budget"), SOURCE)
-            .where((F.col("upto") > F.col("budget")) & (F.col("upto") - F.col("words") <= F.col("budget")))
-        )
+        bucket = F.shiftright("draw", BITS * (LEVELS - level))
+        inside = sized.withColumn("bucket", bucket).withColumn("prefix", F.shiftright("bucket", BITS)).join(found.select(*SOURCE, "prefix", "budget"), [*SOURCE, "prefix"])
+        histogram = inside.groupBy(*SOURCE, "budget", "bucket").agg(F.sum("size").alias("words")).withColumn("upto", upto)
+        crossed = histogram.where((F.col("upto") > F.col("budget")) & (F.col("upto") - F.col("words") <= F.col("budget")))
         found = crossed.select(
             *SOURCE, (F.col("budget") - (F.col("upto") - F.col("words"))).alias("budget"), F.col("bucket").alias("prefix"), "words"
         )
+        # One row per source. Written, its size is known, so the next join need not shuffle the documents.
+        found = materialize(sized.sparkSession, found, "mix_thresholds")
     # The last bucket is taken whole if that comes closer to the budget.
     return found.select(*SOURCE, (F.col("prefix") + F.when(2 * F.col("budget") >= F.col("words"), 1).otherwise(0)).alias("below"))
 
@@ -102,7 +99,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int
     )
     targets = materialize(docs.sparkSession, targets, "mix_targets")
     budgets = targets.where("source_size > 0").select(*SOURCE, (F.col("target") - F.col("whole") * F.col("source_size")).alias("budget"))
-    plan = targets.join(_thresholds(sized, budgets), SOURCE, "left")
+    plan = materialize(docs.sparkSession, targets.join(_thresholds(sized, budgets), SOURCE, "left"), "mix_plan")
     repeats = F.col("whole") + F.when(F.col("draw") < F.col("below"), 1).otherwise(0)
     return sized.join(plan, SOURCE).select(
         "doc_id", "size", "source_size", "target", (F.least(repeats, F.lit(max_repeats)) * F.col("size")).alias("taken"), repeats.alias("repeats")
