@@ -11,7 +11,8 @@ from the start and never compared.
 
 A document can miss that centre narrowly and still be linked with another copy,
 one with the same edits. Groups between which there were such near misses are
-joined again by their rarest single shingles, such as those of a shared edit.
+compared again by their rarest single shingles, such as those of a shared edit,
+until that finds no further link.
 """
 
 from __future__ import annotations
@@ -162,11 +163,11 @@ def _compare(pairs: DataFrame, parts: DataFrame, similarity: float) -> DataFrame
     return materialize(pairs.sparkSession, compared, "compared")
 
 
-def _second_looks(compared: DataFrame, found: DataFrame, parts: DataFrame, similarity: float) -> DataFrame:
-    """All pairs (a, b) that could join two groups between which there was a near miss.
+def _rare_shingles(compared: DataFrame, found: DataFrame, parts: DataFrame, similarity: float) -> DataFrame:
+    """(shingle, doc_id, size): the rarest shingles of documents in groups between which there was a near miss.
 
     Linked sets share one of their rarest shingles, as many as may differ and
-    one more. Only documents of different groups are paired.
+    one more. Shingles within one group are left out.
     """
     of = lambda side: found.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}"))
     missed = compared.where(~F.col("linked")).join(of("a"), "a", "left").join(of("b"), "b", "left")
@@ -180,11 +181,24 @@ def _second_looks(compared: DataFrame, found: DataFrame, parts: DataFrame, simil
     ranked = held.join(shared, "shingle").withColumn("size", F.count(F.lit(1)).over(own))
     ranked = ranked.withColumn("rank", F.row_number().over(own.orderBy("n", "shingle")))
     rare = ranked.where((F.col("rank") <= F.col("size") - F.ceil(similarity * F.col("size") - 1e-6) + 1) & F.col("mixed"))
-    rare = materialize(parts.sparkSession, rare.select("shingle", "doc_id", "component", "size"), "rare_shingles")
-    other = rare.select("shingle", F.col("doc_id").alias("b"), F.col("component").alias("in_b"), F.col("size").alias("n_b"))
-    pairs = rare.withColumnRenamed("doc_id", "a").join(other, "shingle").where("a < b and component != in_b")
-    pairs = pairs.where(F.least("size", "n_b") >= similarity * F.greatest("size", "n_b") - 1e-6)
-    return pairs.select("a", "b").distinct().join(compared, ["a", "b"], "left_anti")
+    return materialize(parts.sparkSession, rare.select("shingle", "doc_id", "size"), "rare_shingles")
+
+
+def _second_looks(rare: DataFrame, found: DataFrame, compared: DataFrame, similarity: float, turn: int) -> DataFrame:
+    """Pairs (a, b) of different groups that share a rare shingle and were not compared yet.
+
+    Of the documents that share one, a member of the smallest group is paired
+    with those of other groups; another member at each ``turn``. So there are
+    never more pairs than rare shingles, however large a group is.
+    """
+    placed = rare.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    members = placed.select("doc_id", "component").distinct().groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    placed = placed.join(members, "component")
+    first = F.struct("members", F.xxhash64(F.lit(turn), "shingle", "doc_id").alias("draw"), "doc_id", "component", "size")
+    pairs = placed.join(placed.groupBy("shingle").agg(F.min(first).alias("c")), "shingle").where("component != c.component")
+    pairs = pairs.where(F.least("size", "c.size") >= similarity * F.greatest("size", "c.size") - 1e-6)
+    pairs = pairs.select(F.least("doc_id", "c.doc_id").alias("a"), F.greatest("doc_id", "c.doc_id").alias("b"))
+    return pairs.distinct().join(compared, ["a", "b"], "left_anti")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -239,9 +253,14 @@ def near_copies(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> Data
     parts = _fragments(texts, pairs, size)
     compared = _compare(pairs, parts, similarity)
     found = components(compared.where("linked").select("a", "b"))
-    pairs = materialize(spark, _likely(_second_looks(compared, found, parts, similarity), sets, similarity), "candidates")
-    links = compared.unionByName(_compare(pairs, parts, similarity)).where("linked").select("a", "b")
-    found = components(links)
+    rare, turn, more = _rare_shingles(compared, found, parts, similarity), 0, True
+    while more:
+        pairs = materialize(spark, _likely(_second_looks(rare, found, compared, similarity, turn), sets, similarity), "candidates")
+        again = _compare(pairs, parts, similarity)
+        compared, turn, more = compared.unionByName(again), turn + 1, not again.where("linked").isEmpty()
+        if more:
+            found = components(compared.where("linked").select("a", "b"))
+    links = compared.where("linked").select("a", "b")
     degree = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("class_id")).agg(F.count(F.lit(1)).alias("n_links"))
     labelled = members.join(found.withColumnRenamed("node", "class_id"), "class_id", "left").join(degree, "class_id", "left")
     return sets.select("doc_id", "n_shingles").join(labelled.select("doc_id", "class_id", "component", "n_links"), "doc_id", "left").select(
