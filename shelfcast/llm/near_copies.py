@@ -3,26 +3,24 @@
 A document is the set of its shingles (runs of words), held as hashes. The
 hashes have one global order, which is cut into fragments. Sets that differ in
 fewer shingles than there are fragments agree in at least one whole fragment,
-so a link can only exist between documents that share one. Documents that
-share a fragment are compared with the one among them that shares most with
-others, which is usually what the rest was copied from: their overlap is
-counted fragment by fragment and summed per pair. Equal sets are one class
-from the start and never compared.
-
-A document can miss that centre narrowly and still be linked with another copy,
-one with the same edits. Groups between which there were such near misses are
-compared again by their rarest single shingles, such as those of a shared edit,
-until that finds no further link.
+so a link can only exist between documents that share one. Equal sets are one
+class from the start and never compared.
+
+Documents that share a fragment, and whose sketches don't rule out a link, are
+put in one neighbourhood, as are those that reach each other by such steps. So
+no link leaves a neighbourhood, and within it every pair is compared: block by
+block, as products of matrices. Only sums and a spanning forest of the links
+leave a block, so the rows written don't grow with the number of pairs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.hashing import mix, word_hashes
@@ -31,9 +29,10 @@ from shelfcast.llm.text import full_text
 from shelfcast.sources.tables import materialize
 
 RATIO = 1.4  # sets of sizes up to this factor apart are cut alike
-FRAGMENTS = 16  # parts in which the overlap of a pair is counted
 SKETCH = 64  # smallest hashes of a set, from which its similarity to others is estimated
 MARGIN = 0.3  # pairs whose estimate is so far too low are not compared
+BLOCK = 1000  # documents of a group that are compared with as many others at a time
+BLOCK_SHINGLES = 1_000_000  # and how many shingles these have at most, on average
 SMALL = 64  # in sets up to this size, all fragments that a pair shares may be empty
 
 
@@ -120,85 +119,127 @@ def _shared_fragments(docs: DataFrame, size: int, similarity: float) -> DataFram
     return shared.select("key", F.explode(members).alias("doc_id"))
 
 
-def _likely(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` whose sketches don't rule out a link.
+def _in_blocks(rows: DataFrame, n_blocks: Column) -> DataFrame:
+    """Deals each group of ``rows`` into blocks, and adds a row for each pair of blocks (low, high) with the row's own ``block``."""
+    dealt = rows.withColumn("_n", n_blocks.cast("int")).withColumn("block", F.pmod(F.xxhash64("class_id"), F.col("_n")).cast("int"))
+    met = F.transform(F.sequence(F.lit(0), F.col("_n") - 1), lambda k: F.struct(F.least("block", k).alias("low"), F.greatest("block", k).alias("high")))
+    return dealt.withColumn("_met", F.explode(met)).select(*rows.columns, "block", "_met.*")
 
-    Of the 64 smallest hashes of both sets, a pair at the threshold has so
-    few in common less than once in a hundred million times.
-    """
-    sketch = lambda side: sets.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"of_{side}"))
-    both = pairs.join(sketch("a"), "a").join(sketch("b"), "b")
-    # Sketches are in the order of unsigned numbers.
-    unsigned = lambda c: F.transform(c, lambda v: F.pmod(v.cast("bigint"), F.lit(1 << 32)))
-    union = F.slice(F.sort_array(F.array_union(unsigned("of_a"), unsigned("of_b"))), 1, SKETCH)
-    estimated = both.withColumn("union", union)
-    common = F.size(F.array_intersect(F.array_intersect("union", unsigned("of_a")), unsigned("of_b")))
-    return estimated.where(common >= (similarity - MARGIN) * F.size("union")).select(pairs.columns)
-
-
-def _fragments(texts: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, fragment, hashes): the sets of all documents in ``pairs``, in parts."""
-
-    def fragment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                own = shingles(text.as_buffer(), size)
-                cuts = np.searchsorted(_places(own, FRAGMENTS), np.arange(FRAGMENTS + 1, dtype=np.uint64)).astype(np.int32)
-                hashes = pa.ListArray.from_arrays(pa.array(cuts), pa.array(own.view(np.int64)))
-                ids = np.full(FRAGMENTS, doc_id, np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.arange(FRAGMENTS, dtype=np.int32)), hashes], ["doc_id", "fragment", "hashes"])
 
-    compared, _ = split_marked(texts, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")))
-    return materialize(texts.sparkSession, compared.mapInArrow(fragment, "doc_id long, fragment int, hashes array<long>"), "fragments")
+def _roots(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The first of the ``n`` nodes that each one reaches; ``near`` tells which of the given nodes are next to a node."""
+    roots, rest = np.arange(n), np.arange(n)
+    while len(rest):
+        root, rest = rest[0], rest[1:]
+        reached = [root]
+        while reached and len(rest):
+            found = near(reached.pop(), rest)
+            roots[rest[found]] = root
+            reached.extend(rest[found])
+            rest = rest[~found]
+    return roots
 
 
-def _compare(pairs: DataFrame, parts: DataFrame, similarity: float) -> DataFrame:
-    """Adds ``linked`` to pairs: their common shingles are counted per fragment, then summed."""
-    left = parts.select(F.col("doc_id").alias("a"), "fragment", F.col("hashes").alias("of_a"))
-    right = parts.select(F.col("doc_id").alias("b"), "fragment", F.col("hashes").alias("of_b"))
-    counted = pairs.join(left, "a").join(right, ["b", "fragment"])
-    common = F.sum(F.size(F.array_intersect("of_a", "of_b")))
-    union = F.sum(F.size("of_a") + F.size("of_b")) - common
-    compared = counted.groupBy("a", "b").agg((100 * common >= round(100 * similarity) * union).alias("linked"))
-    return materialize(pairs.sparkSession, compared, "compared")
+def _neighbours(shared: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Edges (a, b) that connect all documents which share a fragment and whose sketches don't rule out a link.
 
-
-def _rare_shingles(compared: DataFrame, found: DataFrame, parts: DataFrame, similarity: float) -> DataFrame:
-    """(shingle, doc_id, size): the rarest shingles of documents in groups between which there was a near miss.
-
-    Linked sets share one of their rarest shingles, as many as may differ and
-    one more. Shingles within one group are left out.
+    Of the 64 smallest hashes of both sets, a pair at the threshold has so
+    few in common less than once in a hundred million times.
     """
-    of = lambda side: found.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}"))
-    missed = compared.where(~F.col("linked")).join(of("a"), "a", "left").join(of("b"), "b", "left")
-    missed = missed.select(F.coalesce("in_a", "a").alias("in_a"), F.coalesce("in_b", "b").alias("in_b")).where("in_a != in_b")
-    groups = missed.select(F.explode(F.array("in_a", "in_b")).alias("component")).distinct()
-    nodes = compared.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(found, "node", "left")
-    again = nodes.select(F.col("node").alias("doc_id"), F.coalesce("component", "node").alias("component")).join(groups, "component", "left_semi")
-    held = parts.join(again, "doc_id").select("doc_id", "component", F.explode("hashes").alias("shingle"))
-    shared = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), (F.min("component") != F.max("component")).alias("mixed"))
-    own = Window.partitionBy("doc_id")
-    ranked = held.join(shared, "shingle").withColumn("size", F.count(F.lit(1)).over(own))
-    ranked = ranked.withColumn("rank", F.row_number().over(own.orderBy("n", "shingle")))
-    rare = ranked.where((F.col("rank") <= F.col("size") - F.ceil(similarity * F.col("size") - 1e-6) + 1) & F.col("mixed"))
-    return materialize(parts.sparkSession, rare.select("shingle", "doc_id", "size"), "rare_shingles")
-
-
-def _second_looks(rare: DataFrame, found: DataFrame, compared: DataFrame, similarity: float, turn: int) -> DataFrame:
-    """Pairs (a, b) of different groups that share a rare shingle and were not compared yet.
-
-    Of the documents that share one, a member of the smallest group is paired
-    with those of other groups; another member at each ``turn``. So there are
-    never more pairs than rare shingles, however large a group is.
+    groups = shared.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    dealt = _in_blocks(shared.join(groups, "key").select("key", "class_id", "n"), F.ceil(F.col("n") / BLOCK))
+    members = dealt.groupBy("key", "low", "high").agg(F.sort_array(F.collect_set("class_id")).alias("members")).select("members")
+    # Near copies share many fragments; documents that meet again in the same company are looked at once.
+    met = materialize(shared.sparkSession, members.where(F.size("members") > 1).distinct(), "shared_by")
+    rows = met.select(F.xxhash64("members").alias("company"), F.explode("members").alias("doc_id"))
+    sketched = rows.join(sets.select("doc_id", "sketch"), "doc_id").groupBy("company").agg(F.collect_list(F.struct("doc_id", "sketch")).alias("members"))
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above = {}  # leads from each document to the first one that it reaches
+
+        def first(doc_id: int) -> int:
+            while (up := above.get(doc_id, doc_id)) != doc_id:
+                above[doc_id] = above.get(up, up)
+                doc_id = up
+            return doc_id
+
+        for batch in batches:
+            edges = []
+            for members in batch.column(0):
+                ids, sketches = members.values.field(0).to_numpy(), members.values.field(1)
+                if len(set(map(first, ids.tolist()))) == 1:
+                    continue
+                sizes = sketches.value_lengths().to_numpy()
+                values, codes = np.unique(sketches.flatten().to_numpy(), return_inverse=True)
+                table = np.full((len(ids), SKETCH), len(values))
+                table[np.arange(SKETCH) < sizes[:, None]] = codes
+
+                def near(node: int, rest: np.ndarray, table=table, sizes=sizes, marks=len(values) + 1) -> np.ndarray:
+                    own = np.zeros(marks, bool)
+                    own[table[node, : sizes[node]]] = True
+                    common = own[table[rest]].sum(1)
+                    return common >= (similarity - MARGIN) * np.minimum(SKETCH, sizes[node] + sizes[rest] - common)
+
+                for a, b in zip(ids.tolist(), ids[_roots(len(ids), near)].tolist(), strict=True):
+                    if (low := first(a)) != (high := first(b)):
+                        above[low] = high
+                        edges.append((a, b))
+            a, b = np.array(edges, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return sketched.select("members").mapInArrow(connect, "a long, b long")
+
+
+def _common(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """How many hashes each two of the sets have in common."""
+    _, codes, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owners, several = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), n > 1
+    held = several[codes]
+    owners, codes = owners[held], (np.cumsum(several) - 1)[codes[held]]
+    order = np.argsort(codes, kind="stable")
+    owners, codes = owners[order], codes[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for at in range(0, int(several.sum()), width):
+        here = slice(*np.searchsorted(codes, (at, at + width)))
+        member = np.zeros((len(sets), min(width, int(several.sum()) - at)), np.float32)
+        member[owners[here], codes[here] - at] = 1
+        common += member @ member.T
+    return common.astype(np.int64)
+
+
+def _links(texts: DataFrame, classes: DataFrame, size: int, similarity: float) -> DataFrame:
+    """(class_id, root, n_links): compares all ``classes`` (class_id, n_shingles, copies, component) of each component.
+
+    A class has a row for each block that it was compared in: how many
+    classes it is linked with there, and one that it reaches by links.
     """
-    placed = rare.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    members = placed.select("doc_id", "component").distinct().groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    placed = placed.join(members, "component")
-    first = F.struct("members", F.xxhash64(F.lit(turn), "shingle", "doc_id").alias("draw"), "doc_id", "component", "size")
-    pairs = placed.join(placed.groupBy("shingle").agg(F.min(first).alias("c")), "shingle").where("component != c.component")
-    pairs = pairs.where(F.least("size", "c.size") >= similarity * F.greatest("size", "c.size") - 1e-6)
-    pairs = pairs.select(F.least("doc_id", "c.doc_id").alias("a"), F.greatest("doc_id", "c.doc_id").alias("b"))
-    return pairs.distinct().join(compared, ["a", "b"], "left_anti")
+    # Short documents count for more shingles than they have, as each takes a row of the matrix.
+    room = F.sum(F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK))) / BLOCK_SHINGLES
+    sizes = materialize(texts.sparkSession, classes.groupBy("component").agg(room.alias("room")), "neighbourhoods")
+    small = math.ceil(sizes.where("room <= 1").agg(F.sum("room")).first()[0] or 1)
+    scope = F.when(F.col("room") <= 1, -1 - F.pmod(F.xxhash64("component"), F.lit(small))).otherwise(F.col("component"))
+    placed = classes.join(sizes.select("component", "room", scope.alias("scope")), "component")
+    marked, _ = split_marked(texts, classes.select(F.col("class_id").alias("doc_id")))
+    placed = placed.join(marked.withColumnRenamed("doc_id", "class_id"), "class_id")
+    dealt = _in_blocks(placed, F.ceil("room")).select("scope", "low", "high", "component", "block", "class_id", "copies", "text")
+
+    def compare(table: pa.Table) -> pa.Table:
+        low, high, component, block, ids, copies = (table.column(k).to_numpy() for k in range(1, 7))
+        texts, order = table.column(7).to_pylist(), np.lexsort((ids, component))
+        roots, n_links = ids.copy(), np.zeros(len(ids), np.int64)
+        for own in np.split(order, np.flatnonzero(np.diff(component[order])) + 1):
+            sets = [shingles(texts[k], size) for k in own]
+            sizes, common = np.array([len(s) for s in sets]), _common(sets)
+            linked = 100 * common >= round(100 * similarity) * (sizes[:, None] + sizes - common)
+            np.fill_diagonal(linked, False)
+            if low[0] != high[0]:  # pairs within a block are compared where it meets itself
+                linked &= block[own][:, None] != block[own]
+            roots[own] = ids[own][_roots(len(own), lambda node, rest, linked=linked: linked[node, rest])]
+            n_links[own] = linked.sum(1)
+        return pa.table([ids, roots, n_links], names=["class_id", "root", "n_links"])
+
+    compared = dealt.groupBy("scope", "low", "high").applyInArrow(compare, "class_id long, root long, n_links long")
+    return materialize(texts.sparkSession, compared, "compared")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -226,9 +267,9 @@ def near_copies(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> Data
     """Groups documents linked by a Jaccard similarity of at least ``similarity``.
 
     Returns one row per row of ``docs`` with a doc_id: ``n_shingles`` (distinct
-    runs of ``size`` words, A-Z counting as a-z), ``n_links`` (compared classes
-    found similar to the document's own) and ``component_id``, the smallest
-    doc_id that it reaches by links. Documents without words, or with a null
+    runs of ``size`` words, A-Z counting as a-z), ``n_links`` (other classes
+    that its class is linked with) and ``component_id``, the
+    smallest doc_id that it reaches by links. Documents without words, or with a null
     text, have no shingles and are linked with nothing.
     """
     spark = docs.sparkSession
@@ -239,30 +280,13 @@ def near_copies(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> Data
 
     shared = _shared_fragments(texts, size, similarity).join(members, "doc_id").select("key", "class_id", "n_shingles").distinct()
     shared = materialize(spark, shared, "shared_fragments")
-    groups = shared.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    weights = shared.join(groups, "key").groupBy("class_id").agg(F.sum(F.log2("n")).alias("weight"))
-    ranked = materialize(spark, shared.join(groups, "key").join(weights, "class_id"), "ranked_fragments")
-    centres = ranked.groupBy("key").agg(F.max(F.struct("weight", (-F.col("class_id")).alias("id"), "n_shingles")).alias("c"))
-    pairs = (
-        ranked.join(centres, "key")
-        .select(F.col("class_id").alias("a"), (-F.col("c.id")).alias("b"), F.col("n_shingles").alias("n_a"), F.col("c.n_shingles").alias("n_b"))
-        .where((F.col("a") != F.col("b")) & (F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-6))
-    )
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    pairs = materialize(spark, _likely(pairs, sets, similarity), "candidates")
-    parts = _fragments(texts, pairs, size)
-    compared = _compare(pairs, parts, similarity)
-    found = components(compared.where("linked").select("a", "b"))
-    rare, turn, more = _rare_shingles(compared, found, parts, similarity), 0, True
-    while more:
-        pairs = materialize(spark, _likely(_second_looks(rare, found, compared, similarity, turn), sets, similarity), "candidates")
-        again = _compare(pairs, parts, similarity)
-        compared, turn, more = compared.unionByName(again), turn + 1, not again.where("linked").isEmpty()
-        if more:
-            found = components(compared.where("linked").select("a", "b"))
-    links = compared.where("linked").select("a", "b")
-    degree = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("class_id")).agg(F.count(F.lit(1)).alias("n_links"))
-    labelled = members.join(found.withColumnRenamed("node", "class_id"), "class_id", "left").join(degree, "class_id", "left")
+    near = components(_neighbours(shared, sets, similarity))
+    sizes = members.groupBy("class_id").agg(F.first("n_shingles").alias("n_shingles"), F.count(F.lit(1)).alias("copies"))
+    links = _links(texts, sizes.join(near.withColumnRenamed("node", "class_id"), "class_id"), size, similarity)
+    found = components(links.where("class_id != root").select(F.col("class_id").alias("a"), F.col("root").alias("b")))
+    degree = sizes.join(links.groupBy("class_id").agg(F.sum("n_links").alias("n_links")), "class_id", "left")
+    degree = degree.select("class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    labelled = members.join(found.withColumnRenamed("node", "class_id"), "class_id", "left").join(degree, "class_id")
     return sets.select("doc_id", "n_shingles").join(labelled.select("doc_id", "class_id", "component", "n_links"), "doc_id", "left").select(
         "doc_id",
         "n_shingles",

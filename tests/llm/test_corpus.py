@@ -161,6 +161,28 @@ def test_copies_linked_only_by_shared_edits(spark):
     assert {r.doc_id: r.component_id for r in got} == linked_groups(rows)[1]
 
 
+def test_groups_joined_by_a_single_link(spark):
+    rnd, rows, want = random.Random(3), [], {}
+    for world in range(120):  # made-up groups of edited copies, each with words of its own, and texts that hold parts of them
+        base, own = [f"w{world}x{i}" for i in range(60)], []
+        for k in range(14):
+            edits = set(rnd.sample(range(0, 60, 6), rnd.choice((1, 2, 3, 3, 4))))
+            own.append((world * 100 + k, " ".join(f"e{world}y{i}" if i in edits else w for i, w in enumerate(base))))
+        own += [(world * 100 + 20 + k, " ".join(f"o{world}p{k}z{i}" if i // 14 == k else w for i, w in enumerate(base))) for k in range(4)]
+        rows += own
+        want |= linked_groups(own)[1]
+    got = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == want
+
+
+def test_links_of_large_groups(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 7)  # so that a small group takes several blocks
+    base = [f"w{i}" for i in range(100)]
+    rows = [(k, " ".join(base[:k] + [f"edit{k}"] + base[k + 1 :])) for k in range(40)]  # made-up copies, all linked with one another
+    got = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.n_links, r.component_id) for r in got} == {(39, 0)}
+
+
 def test_recurring_lines_keep_the_first(docs):
     got = {r.doc_id: r for r in lines.drop_recurring_lines(docs).collect()}
     printed = [k for k, r in got.items() if r.text and "Printed on page" in r.text]
