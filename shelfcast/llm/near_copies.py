@@ -211,7 +211,7 @@ def _links(texts: DataFrame, classes: DataFrame, size: int, similarity: float) -
     """(class_id, root, n_links): compares all ``classes`` (class_id, n_shingles, copies, component) of each component.
 
     A class has a row for each block that it was compared in: how many
-    classes it is linked with there, and one that it reaches by links.
+    documents it is linked with there, and one that it reaches by links.
     """
     # Short documents count for more shingles than they have, as each takes a row of the matrix.
     room = F.sum(F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK))) / BLOCK_SHINGLES
@@ -235,7 +235,7 @@ def _links(texts: DataFrame, classes: DataFrame, size: int, similarity: float) -
             if low[0] != high[0]:  # pairs within a block are compared where it meets itself
                 linked &= block[own][:, None] != block[own]
             roots[own] = ids[own][_roots(len(own), lambda node, rest, linked=linked: linked[node, rest])]
-            n_links[own] = linked.sum(1)
+            n_links[own] = linked @ copies[own]
         return pa.table([ids, roots, n_links], names=["class_id", "root", "n_links"])
 
     compared = dealt.groupBy("scope", "low", "high").applyInArrow(compare, "class_id long, root long, n_links long")
@@ -267,8 +267,8 @@ def near_copies(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> Data
     """Groups documents linked by a Jaccard similarity of at least ``similarity``.
 
     Returns one row per row of ``docs`` with a doc_id: ``n_shingles`` (distinct
-    runs of ``size`` words, A-Z counting as a-z), ``n_links`` (other classes
-    that its class is linked with) and ``component_id``, the
+    runs of ``size`` words, A-Z counting as a-z), ``n_links`` (other documents
+    that it is linked with, exact copies included) and ``component_id``, the
     smallest doc_id that it reaches by links. Documents without words, or with a null
     text, have no shingles and are linked with nothing.
     """
@@ -285,7 +285,7 @@ def near_copies(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> Data
     links = _links(texts, sizes.join(near.withColumnRenamed("node", "class_id"), "class_id"), size, similarity)
     found = components(links.where("class_id != root").select(F.col("class_id").alias("a"), F.col("root").alias("b")))
     degree = sizes.join(links.groupBy("class_id").agg(F.sum("n_links").alias("n_links")), "class_id", "left")
-    degree = degree.select("class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    degree = degree.select("class_id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     labelled = members.join(found.withColumnRenamed("node", "class_id"), "class_id", "left").join(degree, "class_id")
     return sets.select("doc_id", "n_shingles").join(labelled.select("doc_id", "class_id", "component", "n_links"), "doc_id", "left").select(
         "doc_id",

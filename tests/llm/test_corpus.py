@@ -147,6 +147,8 @@ def test_near_copies_match_brute_force(docs, rows):
     found = near_copies.near_copies(docs).collect()
     assert {r.doc_id: r.component_id for r in found} == group
     assert {r.doc_id: r.n_shingles for r in found} == {k: len(s) for k, s in sets.items()}
+    alike = lambda a, b: a != b and sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
+    assert {r.doc_id: r.n_links for r in found} == {a: sum(bool(alike(a, b)) for b in sets) for a in sets}
     assert {r.doc_id for r in near_copies.drop_near_copies(docs).collect()} == set(group.values())
 
 
