@@ -4,9 +4,9 @@ A run of K words is an anchor (a closed syncmer) if, of the runs of S words in
 it, the one with the smallest hash comes first or last. Whether a run is an
 anchor depends on its own words alone, not on its surroundings, so text that
 two documents share gives the same anchors in both, wherever it lies. The
-fingerprint keeps the anchors with the smallest hashes, and comparing two
-fingerprints estimates which share of all their anchors the documents have in
-common. Texts with fewer than K words, such as those in scripts without
+fingerprint holds all anchors with their positions, so it grows with the text,
+and comparing two fingerprints tells which share of all their anchors the
+documents have in common. Texts with fewer than K words, such as those in scripts without
 spaces, are read by character instead of by word.
 """
 
@@ -19,14 +19,14 @@ from shelfcast.llm.text import full_text, words
 from shelfcast.operators.reports import add_position
 
 K, S = 5, 2
-SKETCH = 64  # anchors that a fingerprint keeps
-NONE = "array<bigint>"
+NONE = "array<struct<hash: bigint, place: int>>"
 
 
 def anchors(docs: DataFrame, text: str, name: str) -> DataFrame:
-    """Adds ``name``, the hashes of the closed syncmers of column ``text`` in their order.
+    """Adds ``name``, the closed syncmers of column ``text`` in their order: (hash, place).
 
-    A text too short for any anchor has one: its own hash. An empty or null
+    ``place`` counts the words, or characters, before the anchor. A text too
+    short for any anchor has one: its own hash. An empty or null
     text has none.
     """
     word_list = docs.withColumn("_words", words(full_text(text)))
@@ -42,29 +42,23 @@ def anchors(docs: DataFrame, text: str, name: str) -> DataFrame:
         F.sequence(F.lit(0), F.size(s) - last - 1),
         lambda i: F.when(
             F.least(F.get(s, i), F.get(s, i + last)) <= F.least(*[F.get(s, i + k) for k in range(1, last)]),
-            F.xxhash64(F.get(s, i), F.get(h, i + S), F.get(s, i + last)),
+            F.struct(F.xxhash64(F.get(s, i), F.get(h, i + S), F.get(s, i + last)).alias("hash"), i.alias("place")),
         ),
     )
     found = inner.withColumn("_found", F.when(s.isNotNull(), F.array_compact(edges)).otherwise(F.array().cast(NONE)))
-    short = F.when(F.length(full_text(text)) > 0, F.array(F.xxhash64(full_text(text)))).otherwise(F.array().cast(NONE))
+    short = F.when(F.length(full_text(text)) > 0, F.array(F.struct(F.xxhash64(full_text(text)).alias("hash"), F.lit(0).alias("place")))).otherwise(F.array().cast(NONE))
     return found.withColumn(name, F.when(F.size("_found") > 0, F.col("_found")).otherwise(short)).drop("_words", "_h", "_s", "_found")
 
 
-def sketch(anchor_hashes: Column) -> Column:
-    """The smallest distinct anchors, in order."""
-    return F.slice(F.sort_array(F.array_distinct(anchor_hashes)), 1, SKETCH)
-
-
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of common anchors of two sketches, from 0 to 1; two empty ones are alike."""
-    union = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
-    both = F.size(F.array_intersect(F.array_intersect(union, a), b))
-    return F.when(F.size(union) == 0, F.lit(1.0)).otherwise(both / F.size(union)).cast("double")
+    """Share of common hashes of two lists of anchors, from 0 to 1; two empty ones are alike."""
+    union = F.size(F.array_union(a["hash"], b["hash"]))
+    return F.when(union == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a["hash"], b["hash"])) / union).cast("double")
 
 
-def as_text(sketched: Column) -> Column:
-    """A sketch as text: 16 hexadecimal digits for each anchor."""
-    return F.array_join(F.transform(sketched, lambda v: F.lpad(F.hex(v), 16, "0")), "")
+def as_text(found: Column) -> Column:
+    """Anchors as text: 16 hexadecimal digits for the hash of each, and 8 for its place."""
+    return F.array_join(F.transform(found, lambda v: F.concat(F.lpad(F.hex(v["hash"]), 16, "0"), F.lpad(F.hex(v["place"]), 8, "0"))), "")
 
 
 def followers(docs: DataFrame) -> DataFrame:
@@ -95,7 +89,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null").select("doc_id", full_text("text").alias("text"))
     linked = texts.join(followers(docs), "doc_id")
     heads = anchors(linked.select("before", F.col("text").alias("_next"), "cut"), "_next", "_a").select(
-        F.col("before").alias("doc_id"), F.substring("_next", F.lit(1), F.col("cut")).alias("head"), sketch(F.col("_a")).alias("next_sketch")
+        F.col("before").alias("doc_id"), F.substring("_next", F.lit(1), F.col("cut")).alias("head"), F.col("_a").alias("next_anchors")
     )
     n = F.length("text")
     edited = texts.join(heads, "doc_id").withColumn(
@@ -106,9 +100,9 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         "doc_id",
         n.cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        sketch(F.col("_own")).alias("a"),
-        sketch(F.col("_edited")).alias("b"),
-        "next_sketch",
+        F.col("_own").alias("a"),
+        F.col("_edited").alias("b"),
+        "next_anchors",
     )
     a, b = F.col("a"), F.col("b")
     return done.select(
@@ -118,5 +112,5 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         as_text(a).alias("fingerprint"),
         as_text(b).alias("edited_fingerprint"),
         likeness(a, b).alias("near_edited"),
-        likeness(a, F.col("next_sketch")).alias("near_next"),
+        likeness(a, F.col("next_anchors")).alias("near_next"),
     ).dropDuplicates(["doc_id"])

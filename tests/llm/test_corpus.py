@@ -202,6 +202,14 @@ def test_fingerprints(docs, rows):
     assert 0.5 < got[4].near_edited < 1 and got[4].near_next < 0.1
 
 
+def test_fingerprints_of_long_texts_show_small_changes(spark):
+    text = [f"w{k}" for k in range(4000)]
+    edited = [*text[:2000], "edit", *text[2001:]]  # a made-up edit of one word
+    got = fingerprints.compare_with_edits(spark.createDataFrame([(0, " ".join(text)), (1, " ".join(edited))], "doc_id long, text string")).collect()
+    assert len({r.fingerprint for r in got}) == 2 and all(0.99 < r.near_next < 1 for r in got)
+    assert all(len(r.fingerprint) > 24 * 1000 for r in got)
+
+
 def test_strict_personal_data(docs, rows):
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
