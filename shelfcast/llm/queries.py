@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import class_model, fingerprints, lines, mixing, near_copies, personal_data, pieces, quality, repeats
+from shelfcast.llm import alignment, class_model, fingerprints, lines, mixing, near_copies, personal_data, pieces, quality, repeats, whitening
 from shelfcast.llm.text import read_documents
 
 
@@ -68,3 +68,14 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     found = personal_data.find_personal_data(read_documents(spark, base_dir))
     digest = F.sha2(F.col("strict").cast("binary"), 256).alias("base_sha256")
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", digest, "spans")
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of each document fit together; both are read from TOKENIZER_DIR."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.link_strength(read_documents(spark, base_dir), *map(pieces.read_model, files))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four strongest whitened coordinates of each embedding."""
+    return whitening.whiten(spark.read.parquet(f"{base_dir.rstrip('/')}/embeddings.parquet"))
