@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm import pieces
+from shelfcast.llm.pieces import SPACE
 from shelfcast.llm.text import full_text
 from shelfcast.sources.tables import materialize
 
@@ -61,9 +61,18 @@ class ByteLevelEncoder:
             self.tokens[i] = token
 
 
-def piece_bytes(codec: pieces.PieceCodec) -> list[bytes]:
-    """The bytes that each id of a SentencePiece model stands for."""
-    return [bytes([x]) if isinstance(x, int) else x.encode() for x in codec.shown]
+class PieceEncoder:
+    """Encodes as the SentencePiece model in ``model`` (the bytes of its file) does."""
+
+    def __init__(self, model: bytes):
+        import sentencepiece
+
+        pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.encode = pieces.encode
+        self.tokens = [
+            bytes([int(piece[3:5], 16)]) if pieces.is_byte(i) else b"" if pieces.is_control(i) else piece.replace(SPACE, " ").encode()
+            for i, piece in enumerate(map(pieces.id_to_piece, range(pieces.get_piece_size())))
+        ]
 
 
 def linkable_pairs(a: Sequence[bytes], b: Sequence[bytes]) -> np.ndarray:
@@ -141,8 +150,8 @@ class Aligner:
 
     def __init__(self, byte_level: bytes, piece_model: bytes):
         self.a = ByteLevelEncoder(byte_level)
-        self.b = pieces.codec(piece_model)
-        self.tokens_a, self.tokens_b = self.a.tokens, piece_bytes(self.b)
+        self.b = PieceEncoder(piece_model)
+        self.tokens_a, self.tokens_b = self.a.tokens, self.b.tokens
         self.size_a = np.array(list(map(len, self.tokens_a)), np.int64)
         self.size_b = np.array(list(map(len, self.tokens_b)), np.int64)
         # What a token adds to the digest's text: its id, and what separates it from the next.
