@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import evaluate, replenish
 from shelfcast.plans import common, modelling, sql
 from shelfcast.schemas import MODEL_METRICS, RECOMMENDATIONS, RESULTS, STORE_SALES
-from shelfcast.session import run_dir
+from shelfcast.session import job_dir, run_dir
 from shelfcast.sources import csv_io, tables
 
 
@@ -31,7 +31,7 @@ def fallback_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recommendations published as a table and exported as CSV, read from the table."""
     root = run_dir(spark, "fallback_scan")
     recs = tables.replace_and_read(spark, common.recommendations(spark, base_dir), "recommendations", root)
-    csv_io.write_csv(recs, f"{root}/recommendations_csv")
+    csv_io.write_csv(recs, f"{root}/recommendations_csv", single_file=False)
     return tables.read_with_fallback(
         spark, tables.table_path(root, "recommendations"), f"{root}/recommendations_csv", RECOMMENDATIONS
     )
@@ -59,32 +59,32 @@ def replace_table(spark: SparkSession, base_dir: str) -> DataFrame:
     path = tables.table_path(root, "recommendations")
     tables.replace_table(recs, path)
     tables.replace_table(recs, path)
-    return spark.read.schema(RECOMMENDATIONS).parquet(path)
+    return tables.read_table(spark, path, RECOMMENDATIONS)
 
 
-def _results(spark: SparkSession, base_dir: str, root: str) -> dict[str, DataFrame]:
-    """The three result tables, staged under ``root``.
+def _results(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The three result tables, computed and staged.
 
     The feature table (with stock levels) is written once; metrics,
     forecasts and recommendations are all derived from that copy.
     """
     feats = tables.materialize(spark, common.levelled_features(spark, base_dir), "features")
-    fc = tables.replace_and_read(spark, common.levelled_forecasts(feats), "forecasts_levelled", f"{root}/staging")
+    fc = tables.replace_and_read(spark, common.levelled_forecasts(feats), "forecasts_levelled")
     built = {
         "model_metrics": _baseline_leaderboard(spark, base_dir, feats.drop("stock_level")),
         "forecasts": fc.drop("stock_level"),
         "recommendations": replenish.replenish_levelled(fc),
     }
-    return {name: tables.replace_and_read(spark, df, name, f"{root}/staging") for name, df in built.items()}
+    return {name: tables.replace_and_read(spark, df, name) for name, df in built.items()}
 
 
 def bulk_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Result tables exported as CSV, then loaded back cell-typed into tables; rows per table."""
     root = run_dir(spark, "bulk_load")
     exports = {}
-    for name, df in _results(spark, base_dir, root).items():
+    for name, df in _results(spark, base_dir).items():
         exports[name] = f"{root}/exports/{name}"
-        csv_io.write_csv(df, exports[name])
+        csv_io.write_csv(df, exports[name], single_file=False)
     return tables.bulk_load(spark, exports, f"{root}/tables")
 
 
@@ -98,7 +98,7 @@ def publish(spark: SparkSession, results: dict[str, DataFrame], root: str) -> Da
     for name, df in results.items():
         path = tables.table_path(root, name)
         tables.replace_table(df, path)
-        part = spark.read.schema(RESULTS[name]).parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+        part = tables.read_table(spark, path, RESULTS[name]).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), F.col("rows").cast("long").alias("rows")
         )
         counts = part if counts is None else counts.unionByName(part)
@@ -107,8 +107,7 @@ def publish(spark: SparkSession, results: dict[str, DataFrame], root: str) -> Da
 
 def publish_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Metrics, forecasts and recommendations published whole, with their row counts."""
-    root = run_dir(spark, "publish")
-    return publish(spark, _results(spark, base_dir, root), f"{root}/published")
+    return publish(spark, _results(spark, base_dir), job_dir(spark, "published", base_dir))
 
 
 CSV_SCAN_SQL = "SELECT * FROM store_sales"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.config import DEFAULTS
 from shelfcast.operators import forecasts, replenish
 from shelfcast.plans import common, sql
+from shelfcast.session import job_dir
 from shelfcast.sources import tables
 
 
@@ -19,7 +20,7 @@ def forecast_band(spark: SparkSession, base_dir: str) -> DataFrame:
 def forecast_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """The forecast table, written as the ``forecasts`` result table and read back."""
     out = common.forecast_table(spark, base_dir)
-    return tables.replace_and_read(spark, out, "forecasts")
+    return tables.replace_and_read(spark, out, "forecasts", job_dir(spark, "forecast_export", base_dir))
 
 
 def first_forecast_date(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,7 +87,8 @@ def replenishment_plan(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Written as the ``recommendations`` result table and read back.
     """
-    return tables.replace_and_read(spark, common.recommendations(spark, base_dir), "recommendations")
+    plan = common.recommendations(spark, base_dir)
+    return tables.replace_and_read(spark, plan, "recommendations", job_dir(spark, "replenishment_plan", base_dir))
 
 
 FORECAST_BAND_SQL = f"""

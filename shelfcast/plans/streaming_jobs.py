@@ -1,10 +1,9 @@
 """Streaming jobs over the sales feed, run to completion on the files present.
 
 Each job reads ``store_sales.parquet`` under ``base_dir`` as a file stream,
-keeps its tables and checkpoint in a fresh run folder, and returns the
-resulting table. Pointed at a folder that receives new files, the same
-functions in :mod:`shelfcast.streaming.sales_stream` pick up only new files
-on each run.
+and returns the resulting table. Its tables and checkpoint stay in one folder
+per feed folder, so a job that was stopped, or is run again, goes on where it
+left off and reads only new files.
 """
 
 from __future__ import annotations
@@ -13,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import cleaning
 from shelfcast.plans.quality import UPSERT_COLUMNS
-from shelfcast.session import run_dir
+from shelfcast.session import job_dir
 from shelfcast.sources.feeds import feed_path, read_feed
+from shelfcast.sources.tables import read_table
 from shelfcast.streaming import sales_stream, state
 from shelfcast.streaming.sales_stream import exact_glob
 from shelfcast.operators.features import FEATURE_COLUMNS
@@ -23,7 +23,7 @@ from shelfcast.plans import sql
 
 def incremental_sales_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current-state sales table kept up to date from the feed read as a stream."""
-    root = run_dir(spark, "incremental_sales_load")
+    root = job_dir(spark, "incremental_sales_load", base_dir)
     sales_stream.load_current_sales(
         spark, exact_glob(feed_path(base_dir, "store_sales")), f"{root}/table", f"{root}/checkpoint"
     )
@@ -32,16 +32,16 @@ def incremental_sales_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def streaming_store_day_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily units, revenue and product rows per store, kept from the feed read as a stream."""
-    root = run_dir(spark, "store_day_totals")
+    root = job_dir(spark, "store_day_totals", base_dir)
     sales_stream.load_store_day_totals(
         spark, exact_glob(feed_path(base_dir, "store_sales")), f"{root}/state", f"{root}/totals", f"{root}/checkpoint"
     )
-    return spark.read.parquet(f"{root}/totals").select("date", "store_id", "units", "revenue", "products")
+    return read_table(spark, f"{root}/totals").select("date", "store_id", "units", "revenue", "products")
 
 
 def incremental_feature_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """The feature table kept equal to a full rebuild as sales loads arrive."""
-    root = run_dir(spark, "feature_refresh")
+    root = job_dir(spark, "feature_refresh", base_dir)
     sales_stream.refresh_features(
         spark,
         exact_glob(feed_path(base_dir, "store_sales")),
@@ -52,7 +52,7 @@ def incremental_feature_refresh(spark: SparkSession, base_dir: str) -> DataFrame
         cleaning.clean_promotions(read_feed(spark, base_dir, "product_promos")),
         cleaning.clean_city_events(read_feed(spark, base_dir, "city_events")),
     )
-    return spark.read.parquet(f"{root}/features").select(*FEATURE_COLUMNS).select(
+    return read_table(spark, f"{root}/features").select(*FEATURE_COLUMNS).select(
         "date", "store_id", "product_id", "units_sold", "units_lag_7", "units_mean_7"
     )
 

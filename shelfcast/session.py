@@ -8,6 +8,7 @@ partitions), and all timestamps are handled in UTC.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,3 +53,8 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/shelfcast/{job}/{uuid.uuid4().hex}"
+
+
+def job_dir(spark: SparkSession, job: str, base_dir: str) -> str:
+    """The folder that all runs of ``job`` on the feeds under ``base_dir`` share: for published tables and progress that a restart resumes."""
+    return f"{shared_dir(spark)}/shelfcast/{job}/feeds-{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:16]}"

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import cleaning, features
 from shelfcast.schemas import STORE_SALES
+from shelfcast.sources import versions
+from shelfcast.sources.tables import read_table, staged
 from shelfcast.streaming import state
-from shelfcast.streaming.state import merge_into, read_state, series_bucket
+from shelfcast.streaming.state import merge_into, series_bucket
 
 
 def exact_glob(path: str) -> str:
@@ -94,28 +96,18 @@ def load_store_day_totals(
     """
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        batch = batch.persist()
         merge_into(spark, table, batch, buckets)
-        touched = cleaning.with_sale_date(batch).where(F.col("date").isNotNull()).select("date", "store_id").distinct()
-        touched = touched.withColumn("month", F.date_format("date", "yyyy-MM")).persist()
-        months = touched.select("month").distinct()
-        cur = spark.read.parquet(table).join(F.broadcast(months), "month", "left_semi")
-        fresh = store_day_totals(cur.join(touched.drop("month"), ["date", "store_id"], "left_semi"))
-        old = read_state(spark, totals)
-        if old is not None:
-            kept = old.join(F.broadcast(months), "month", "left_semi").join(touched.drop("month"), ["date", "store_id"], "left_anti")
-            fresh = kept.select(*fresh.columns).unionByName(fresh)
-        staged = f"{totals.rstrip('/')}_staging/{_batch_id}"
-        fresh.withColumn("month", F.date_format("date", "yyyy-MM")).write.mode("overwrite").partitionBy("month").parquet(staged)
-        (
-            spark.read.parquet(staged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(totals)
-        )
-        touched.unpersist()
-        batch.unpersist()
+        days = cleaning.with_sale_date(batch).where(F.col("date").isNotNull()).select("date", "store_id").distinct()
+        with staged(spark, days.withColumn("month", F.date_format("date", "yyyy-MM")), "touched_days") as touched:
+            months = F.broadcast(touched.select("month").distinct())
+            cur = read_table(spark, table).join(months, "month", "left_semi")
+            fresh = store_day_totals(cur.join(touched, ["date", "store_id"], "left_semi"))
+            fresh = fresh.withColumn("month", F.date_format("date", "yyyy-MM"))
+            old = versions.read(spark, totals)
+            if old is not None:
+                kept = old.join(months, "month", "left_semi").join(touched, ["date", "store_id"], "left_anti")
+                fresh = kept.unionByName(fresh)
+            versions.write(fresh, totals, ["month"], keep_others=True)
 
     return _run(sales_stream(spark, source, files_per_batch), merge, checkpoint, "store_day_totals", every_seconds)
 
@@ -142,37 +134,19 @@ def refresh_features(
     ``weather``, ``promos`` and ``events`` are the cleaned covariates.
     """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def merge(batch: DataFrame, _batch_id: int) -> None:
         merge_into(spark, table, batch, buckets)
-        series = (
-            cleaning.with_sale_date(batch)
-            .where(F.col("date").isNotNull())
-            .select("store_id", "product_id")
-            .distinct()
-            .withColumn("bucket", series_bucket(buckets))
-            .persist()
-        )
-        cur = state.state_rows(spark, table).join(series.drop("bucket"), ["store_id", "product_id"], "left_semi")
-        rebuilt = features.fill_defaults(features.joined_features(cur, weather, promos, events)).select(
-            *features.FEATURE_COLUMNS
-        ).withColumn("bucket", series_bucket(buckets))
-        old = read_state(spark, feature_table)
-        if old is not None:
-            touched_buckets = F.broadcast(series.select("bucket").distinct())
-            kept = old.join(touched_buckets, "bucket", "left_semi").join(series.drop("bucket"), ["store_id", "product_id"], "left_anti")
-            rebuilt = kept.select(*rebuilt.columns).unionByName(rebuilt)
-        staged = f"{feature_table.rstrip('/')}_staging/{batch_id}"
-        rebuilt.write.mode("overwrite").partitionBy("bucket").parquet(staged)
-        (
-            spark.read.parquet(staged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(feature_table)
-        )
-        series.unpersist()
-        batch.unpersist()
+        sold = cleaning.with_sale_date(batch).where(F.col("date").isNotNull()).select("store_id", "product_id").distinct()
+        with staged(spark, sold.withColumn("bucket", series_bucket(buckets)), "touched_series") as series:
+            cur = state.state_rows(spark, table).join(series, ["store_id", "product_id"], "left_semi")
+            rebuilt = features.fill_defaults(features.joined_features(cur, weather, promos, events))
+            rebuilt = rebuilt.select(*features.FEATURE_COLUMNS).withColumn("bucket", series_bucket(buckets))
+            old = versions.read(spark, feature_table)
+            if old is not None:
+                touched_buckets = F.broadcast(series.select("bucket").distinct())
+                kept = old.join(touched_buckets, "bucket", "left_semi").join(series, ["store_id", "product_id"], "left_anti")
+                rebuilt = kept.unionByName(rebuilt)
+            versions.write(rebuilt, feature_table, ["bucket"], f"{buckets} buckets", keep_others=True)
 
     return _run(sales_stream(spark, source, files_per_batch), merge, checkpoint, "feature_refresh", every_seconds)
 

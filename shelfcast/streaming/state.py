@@ -1,11 +1,12 @@
 """A keyed current-state sales table, merged batch by batch.
 
-Layout: Parquet partitioned by sale month and by a hash bucket of the series.
-A batch rewrites only the (month, bucket) partitions it touches, so a late
-row for an old day rewrites one bucket of that month, not the whole table.
-Raise ``buckets`` with the data so each partition stays a few GB; the write
-is clustered by partition, so each touched partition gets one new file per
-batch.
+Layout: partitioned by sale month and by a hash bucket of the series. A batch
+rewrites only the (month, bucket) partitions that it changes, so a late row for
+an old day rewrites one bucket of that month, not the whole table. Choose
+``buckets`` for the size that the data will reach, so that a partition stays a
+few GB. New copies of the changed partitions become part of the table all at
+once (see :mod:`shelfcast.sources.versions`): a merge that is stopped at any point
+loses nothing.
 
 Merging is a max over (loaded_at, record_id) per key, so it is idempotent
 and order-insensitive: replaying a batch after a failure, or merging batches
@@ -14,13 +15,12 @@ in any split, gives the same table.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.cleaning import SALES_KEY, current_sales, latest, desc, pick_one
+from shelfcast.operators.cleaning import SALES_KEY, current_sales, desc, latest, pick_one, with_sale_date
+from shelfcast.sources import versions
+from shelfcast.sources.tables import read_table, staged
 
 STATE_COLUMNS = (
     "date",
@@ -43,36 +43,18 @@ def series_bucket(buckets: int):
     return F.pmod(F.xxhash64("store_id", "product_id"), F.lit(buckets)).cast("int")
 
 
-def read_state(spark: SparkSession, path: str) -> DataFrame | None:
-    """The state table at ``path``, or ``None`` when nothing was written yet."""
-    try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+PARTITION_COLUMNS = ("month", "bucket")
 
 
-PARTITION_COLUMNS = ("month", "bucket")
+def add_partition(rows: DataFrame, buckets: int) -> DataFrame:
+    """Adds the partition columns to dated sales rows."""
+    return rows.withColumn("month", F.date_format("date", "yyyy-MM")).withColumn("bucket", series_bucket(buckets))
 
 
 def prepare_batch(batch: DataFrame, buckets: int) -> DataFrame:
     """Current state of one batch of raw feed rows, with the partition columns."""
     cur = current_sales(batch, columns=[c for c in STATE_COLUMNS if c not in SALES_KEY])
-    return (
-        cur.select(*STATE_COLUMNS)
-        .withColumn("month", F.date_format("date", "yyyy-MM"))
-        .withColumn("bucket", series_bucket(buckets))
-    )
-
-
-def _write(df: DataFrame, path: str, dynamic: bool) -> None:
-    writer = df.repartition(*PARTITION_COLUMNS).write.mode("overwrite")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*PARTITION_COLUMNS).parquet(path)
+    return add_partition(cur.select(*STATE_COLUMNS), buckets)
 
 
 def winning_updates(updates: DataFrame, existing: DataFrame) -> DataFrame:
@@ -93,47 +75,36 @@ def winning_updates(updates: DataFrame, existing: DataFrame) -> DataFrame:
     return cmp.where(newer).drop("_s_loaded", "_s_record")
 
 
-def merge_into(spark: SparkSession, path: str, batch: DataFrame, buckets: int = 4, staging_root: str | None = None) -> None:
+def merge_into(spark: SparkSession, path: str, batch: DataFrame, buckets: int = 4) -> None:
     """Merges raw feed rows into the state table at ``path``.
 
     Rows with an invalid sale day are skipped. For each (date, store,
     product) the row with the latest ``loaded_at`` wins, ties to the larger
     ``record_id``. Only (month, bucket) partitions that receive a winning row
-    are rewritten: the merged partitions are first written to a staging
-    folder, then swapped in with a dynamic partition overwrite, so the table
-    is never overwritten while it is being read. A table keeps its number of
-    ``buckets``: merging with another one is an error, as the stored rows of
-    a key would not be found.
+    are rewritten. A batch without rows creates an empty table if there is
+    none. A table keeps its number of ``buckets``: merging with another one is
+    an error, as the stored rows of a key would not be found.
     """
-    updates = prepare_batch(batch, buckets)
-    existing = read_state(spark, path)
-    staging = f"{(staging_root or path.rstrip('/') + '_staging')}/{uuid.uuid4().hex}"
-    if existing is None:
-        # Nothing is read from the table yet, so the first batch is written in place.
-        _write(updates, path, dynamic=True)
+    layout, updates = f"{buckets} buckets", prepare_batch(batch, buckets)
+    latest_write = versions.latest_write(spark, path)
+    if latest_write is None:
+        versions.write(updates, path, PARTITION_COLUMNS, layout)
         return
-    months = F.broadcast(updates.select("month").distinct())
-    if not existing.join(months, "month", "left_semi").where(F.col("bucket") != series_bucket(buckets)).isEmpty():
-        raise ValueError(f"{path} was written with another number of buckets than {buckets}; rebuild it to change the number")
+    if latest_write.layout != layout:
+        raise ValueError(f"{path} was written with {latest_write.layout}, not {buckets}; rebuild it to change the number")
     # (month, bucket) pairs are bounded by months x buckets, so broadcasting them is safe.
-    candidates = F.broadcast(updates.select(*PARTITION_COLUMNS).distinct())
-    old = existing.join(candidates, list(PARTITION_COLUMNS), "left_semi").select(*STATE_COLUMNS, *PARTITION_COLUMNS)
-    winners = winning_updates(updates, old).persist()
-    try:
+    dated = with_sale_date(batch).where(F.col("date").isNotNull())
+    candidates = F.broadcast(add_partition(dated, buckets).select(*PARTITION_COLUMNS).distinct())
+    old = read_table(spark, path).join(candidates, list(PARTITION_COLUMNS), "left_semi")
+    with staged(spark, winning_updates(updates, old), "sales_updates") as winners:
         if winners.isEmpty():
             return
         touched = F.broadcast(winners.select(*PARTITION_COLUMNS).distinct())
         kept = old.join(touched, list(PARTITION_COLUMNS), "left_semi")
         merged = pick_one(kept.unionByName(winners), [*SALES_KEY], [latest("loaded_at"), desc("record_id")])
-        _write(merged, staging, dynamic=False)
-    finally:
-        winners.unpersist()
-    _write(spark.read.parquet(staging), path, dynamic=True)
+        versions.write(merged, path, PARTITION_COLUMNS, layout, keep_others=True)
 
 
 def state_rows(spark: SparkSession, path: str) -> DataFrame:
     """The state table's rows in the declared column order."""
-    df = read_state(spark, path)
-    if df is None:
-        raise FileNotFoundError(path)
-    return df.select(*STATE_COLUMNS)
+    return read_table(spark, path).select(*STATE_COLUMNS)

@@ -54,9 +54,9 @@ def test_replace_table_and_empty_result(spark, scratch):
     rows = [("T1", "P1", "c", 10.0, 5.0, 12.0, 7.0, "ALTA")]
     tables.replace_table(spark.createDataFrame(rows, RECOMMENDATIONS), path)
     tables.replace_table(spark.createDataFrame(rows, RECOMMENDATIONS), path)
-    assert spark.read.parquet(path).count() == 1
+    assert tables.read_table(spark, path).count() == 1
     tables.replace_table(spark.createDataFrame([], RECOMMENDATIONS), path)
-    cleared = spark.read.parquet(path)
+    cleared = tables.read_table(spark, path)
     assert cleared.count() == 0 and cleared.schema == RECOMMENDATIONS
 
 
@@ -89,7 +89,7 @@ def test_bulk_load_types_cells_and_counts_rows(spark, scratch):
         os.path.join(scratch, "tables"),
     )
     assert {(r.table_name, r.rows) for r in out.collect()} == {("model_metrics", 2), ("forecasts", 0)}
-    loaded = spark.read.parquet(os.path.join(scratch, "tables", "model_metrics")).orderBy("model").collect()
+    loaded = tables.read_table(spark, os.path.join(scratch, "tables", "model_metrics")).orderBy("model").collect()
     assert [(r.model, r.mae, r.rmse, r.r2) for r in loaded] == [("lag_7", 3.5, 4.0, None), ("mean", 1.5, None, 0.5)]
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import cleaning, features
 from shelfcast.sources.feeds import read_feed
+from shelfcast.sources import versions
+from shelfcast.sources.tables import read_table
 from shelfcast.streaming import sales_stream, state
 from tests.oracle import rows_of
 
@@ -73,7 +75,7 @@ def test_store_day_totals_apply_corrections(spark, loads, scratch):
     sales_stream.load_store_day_totals(
         spark, f"{source}/*", os.path.join(scratch, "state"), totals, os.path.join(scratch, "ckpt"), files_per_batch=1
     )
-    got = spark.read.parquet(totals).select("date", "store_id", "units", "revenue", "products")
+    got = read_table(spark, totals).select("date", "store_id", "units", "revenue", "products")
     want = sales_stream.store_day_totals(cleaning.current_sales(sales))
     assert rows_of(got.collect()) == rows_of(want.collect())
 
@@ -93,7 +95,7 @@ def test_feature_refresh_equals_rebuild_after_each_load(spark, loads, smallest_d
         sales_stream.refresh_features(
             spark, f"{source}/*", os.path.join(scratch, "state"), ft, os.path.join(scratch, "ckpt"), weather, promos, events
         )
-        got = spark.read.parquet(ft).select(*features.FEATURE_COLUMNS)
+        got = read_table(spark, ft).select(*features.FEATURE_COLUMNS)
         want = features.build_features(
             loaded,
             read_feed(spark, smallest_dir, "store_weather"),
@@ -126,3 +128,66 @@ def test_state_table_keeps_its_number_of_buckets(spark, loads, scratch):
     state.merge_into(spark, path, parts[0])
     with pytest.raises(ValueError, match="buckets"):
         state.merge_into(spark, path, parts[0], buckets=8)
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@pytest.fixture(params=["before the copies", "after the copies"])
+def stop_writes(request, monkeypatch):
+    """Makes table writes stop at a point, until undone."""
+
+    def stop(*_args, **_kwargs):
+        raise Stopped
+
+    def start():
+        if request.param == "before the copies":
+            monkeypatch.setattr(versions, "write", stop)
+        else:  # the new copies are complete, but not yet part of the table
+            monkeypatch.setattr(versions, "LOG", "not a schema")
+
+    return start, monkeypatch.undo
+
+
+def test_stopped_merge_loses_nothing(spark, loads, scratch, stop_writes):
+    table, (sales, parts) = os.path.join(scratch, "table"), loads
+    state.merge_into(spark, table, parts[0].unionByName(parts[1]))
+    before = rows_of(state.state_rows(spark, table).select(*UPSERT).collect())
+    start, undo = stop_writes
+    rows = state.state_rows(spark, table)
+    start()
+    with pytest.raises(Exception):
+        state.merge_into(spark, table, parts[2])
+    undo()
+    assert rows_of(rows.select(*UPSERT).collect()) == before
+    assert rows_of(state.state_rows(spark, table).select(*UPSERT).collect()) == before
+    state.merge_into(spark, table, parts[2])
+    want = rows_of(cleaning.current_sales(sales).select(*UPSERT).collect())
+    assert rows_of(state.state_rows(spark, table).select(*UPSERT).collect()) == want
+
+
+def test_stopped_stream_resumes_with_its_totals(spark, loads, scratch, monkeypatch):
+    sales, parts = loads
+    source, table, totals, ckpt = (os.path.join(scratch, x) for x in ("incoming", "state", "totals", "ckpt"))
+    os.makedirs(source)
+    _drop(parts[0], source, 0)
+    sales_stream.load_store_day_totals(spark, f"{source}/*", table, totals, ckpt)
+    _drop(parts[1].unionByName(parts[2]), source, 1)
+    with monkeypatch.context() as patched:  # stops between the sales state and the totals
+        patched.setattr(sales_stream, "store_day_totals", lambda _: 1 / 0)
+        with pytest.raises(Exception):
+            sales_stream.load_store_day_totals(spark, f"{source}/*", table, totals, ckpt)
+    sales_stream.load_store_day_totals(spark, f"{source}/*", table, totals, ckpt)
+    want = sales_stream.store_day_totals(cleaning.current_sales(sales)).withColumn("revenue", F.round("revenue", 4))
+    got = read_table(spark, totals).select("date", "store_id", "units", F.round("revenue", 4).alias("revenue"), "products")
+    assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_empty_feed_gives_an_empty_table(spark, loads, scratch):
+    table, (_, parts) = os.path.join(scratch, "table"), loads
+    state.merge_into(spark, table, parts[0].limit(0))
+    assert state.state_rows(spark, table).count() == 0
+    state.merge_into(spark, table, parts[0])
+    state.merge_into(spark, table, parts[0].limit(0))
+    assert state.state_rows(spark, table).count() == cleaning.current_sales(parts[0]).count()
