@@ -34,9 +34,10 @@ class ForecastConfig:
     boost_iterations: int = 45
     boost_depth: int = 6
     seed: int = 42
-    # Tasks that the training rows are dealt to. It is fixed, not taken from the
-    # cluster, because seeded trees draw their samples per task.
-    training_partitions: int = 16
+    # Tasks that the training rows are dealt to; 0 takes the session's
+    # spark.sql.shuffle.partitions. Seeded trees draw their samples per task, so
+    # set a number to get the same trees on clusters of different sizes.
+    training_partitions: int = 0
     # Histogram bins per input of the tree models. Heavy-tailed inputs (stock
     # on spike days) need fine bins, or ordinary high days share a bin, and a
     # leaf, with rare spikes.

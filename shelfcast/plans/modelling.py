@@ -27,7 +27,7 @@ TEST_KEY = ("date", "store_id", "product_id", "units_sold")
 
 def index_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     """Index of every product, store and category value, fitted on the training rows."""
-    ft = common.feature_table(spark, base_dir)
+    ft = materialize(spark, common.feature_table(spark, base_dir), "index_categories")
     train, _ = features.time_split(ft, DEFAULTS.cutoff)
     return models.index_table(train, ft)
 
@@ -55,7 +55,7 @@ UNION ALL {_index_sql('category')}
 
 def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each feature row's fifteen model inputs as one array of doubles (nulls as NaN)."""
-    ft = common.feature_table(spark, base_dir)
+    ft = materialize(spark, common.feature_table(spark, base_dir), "assemble_features")
     train, _ = features.time_split(ft, DEFAULTS.cutoff)
     vec = models.feature_vectors(train, ft)
     return models.features_as_array(vec).select("date", "store_id", "product_id", "features")
@@ -108,12 +108,12 @@ def fit_and_score(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select(*TEST_KEY, "prediction", F.lit("training_mean").alias("model"))
 
 
-_STANDIN = """
+TEST_ROWS = """
 labelled AS (SELECT * FROM feature_table WHERE units_sold IS NOT NULL),
 test AS (SELECT *, units_mean_7 AS prediction FROM labelled WHERE date >= DATE '2025-10-01')"""
 
 FIT_AND_SCORE_SQL = f"""
-WITH {sql.FEATURE_TABLE}, {_STANDIN}
+WITH {sql.FEATURE_TABLE}, {TEST_ROWS}
 SELECT date, store_id, product_id, units_sold,
        (SELECT avg(units_sold::DOUBLE) FROM labelled WHERE date < DATE '2025-10-01') AS prediction, 'training_mean' AS model
 FROM test
@@ -131,7 +131,7 @@ def mae(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 MAE_SQL = f"""
-WITH {sql.FEATURE_TABLE}, {_STANDIN}
+WITH {sql.FEATURE_TABLE}, {TEST_ROWS}
 SELECT count(*)::BIGINT AS rows, avg(abs(units_sold - prediction)) AS mae FROM test
 """
 
@@ -142,7 +142,7 @@ def rmse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 RMSE_SQL = f"""
-WITH {sql.FEATURE_TABLE}, {_STANDIN}
+WITH {sql.FEATURE_TABLE}, {TEST_ROWS}
 SELECT count(*)::BIGINT AS rows, sqrt(avg((units_sold - prediction) ^ 2)) AS rmse FROM test
 """
 
@@ -153,7 +153,7 @@ def r2(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 R2_SQL = f"""
-WITH {sql.FEATURE_TABLE}, {_STANDIN}
+WITH {sql.FEATURE_TABLE}, {TEST_ROWS}
 SELECT count(*)::BIGINT AS rows,
        1 - sum((units_sold - prediction) ^ 2) / nullif(sum((units_sold - (SELECT avg(units_sold::DOUBLE) FROM test)) ^ 2), 0) AS r2 FROM test
 """
@@ -165,7 +165,7 @@ def forecast_bias_alert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 FORECAST_BIAS_ALERT_SQL = f"""
-WITH {sql.FEATURE_TABLE}, {_STANDIN},
+WITH {sql.FEATURE_TABLE}, {TEST_ROWS},
 signed AS (SELECT store_id, product_id, date, units_sold - prediction AS error, sign(units_sold - prediction) AS side,
   row_number() OVER (PARTITION BY store_id, product_id ORDER BY date)
   - row_number() OVER (PARTITION BY store_id, product_id, sign(units_sold - prediction) ORDER BY date) AS run FROM test)
@@ -202,7 +202,7 @@ def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.replace_and_read(spark, evaluate.leaderboard(raw, run_stamp()), "model_metrics")
 
 
-_BOARD = """
+BOARD = """
 stacked AS (
   SELECT date, store_id, product_id, units_sold, 'lag_7' AS model, units_lag_7::DOUBLE AS prediction, 1 AS ord FROM test
   UNION ALL SELECT date, store_id, product_id, units_sold, 'trailing_mean', units_mean_7, 2 FROM test
@@ -215,7 +215,7 @@ raw AS (
 winner AS (SELECT arg_min(model, (rmse, ord)) AS model FROM raw WHERE isfinite(rmse))"""
 
 MODEL_LEADERBOARD_SQL = f"""
-WITH {sql.FEATURE_TABLE}, {_STANDIN}, {_BOARD}
+WITH {sql.FEATURE_TABLE}, {TEST_ROWS}, {BOARD}
 SELECT model, round_even(mae, 3) AS mae, round_even(rmse, 3) AS rmse, round_even(r2, 4) AS r2 FROM raw
 """
 
@@ -227,7 +227,7 @@ def best_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 BEST_MODEL_SQL = f"""
-WITH {sql.FEATURE_TABLE}, {_STANDIN}, {_BOARD}
+WITH {sql.FEATURE_TABLE}, {TEST_ROWS}, {BOARD}
 SELECT date, store_id, product_id, units_sold, model, prediction FROM stacked WHERE model = (SELECT model FROM winner)
 """
 
@@ -239,7 +239,7 @@ def model_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 MODEL_STATUS_SQL = f"""
-WITH {sql.FEATURE_TABLE}, {_STANDIN}, {_BOARD}
+WITH {sql.FEATURE_TABLE}, {TEST_ROWS}, {BOARD}
 SELECT model, round_even(mae, 3) AS mae, round_even(rmse, 3) AS rmse, round_even(r2, 4) AS r2,
        CASE WHEN model = (SELECT model FROM winner) THEN 'selected' WHEN model = 'training_mean' THEN 'baseline'
             ELSE 'comparison' END AS status
@@ -254,7 +254,7 @@ def metric_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 METRIC_COMPARISON_SQL = f"""
-WITH {sql.FEATURE_TABLE}, {_STANDIN}, {_BOARD}
+WITH {sql.FEATURE_TABLE}, {TEST_ROWS}, {BOARD}
 SELECT model, 'MAE' AS metric, round_even(mae, 3) AS value FROM raw
 UNION ALL SELECT model, 'RMSE', round_even(rmse, 3) FROM raw
 """
@@ -294,7 +294,7 @@ def category_forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 CATEGORY_FORECAST_ACCURACY_SQL = f"""
-WITH {sql.FEATURE_TABLE}, {_STANDIN}
+WITH {sql.FEATURE_TABLE}, {TEST_ROWS}
 SELECT category, count(*)::BIGINT AS rows, avg(abs(prediction - units_sold)) AS mae,
        sqrt(avg((prediction - units_sold) ^ 2)) AS rmse, avg(prediction - units_sold) AS bias
 FROM test GROUP BY category

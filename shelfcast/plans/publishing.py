@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import evaluate, replenish
+from shelfcast.operators import evaluate, features, replenish, reports
 from shelfcast.plans import common, modelling, sql
-from shelfcast.schemas import MODEL_METRICS, RECOMMENDATIONS, RESULTS, STORE_SALES
+from shelfcast.schemas import FEEDS, MODEL_METRICS, RECOMMENDATIONS, RESULTS, STORE_SALES
 from shelfcast.session import job_dir, run_dir
-from shelfcast.sources import csv_io, tables
+from shelfcast.sources import csv_io, tables, versions
+from shelfcast.sources.feeds import read_feed
 
 
 def csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -20,6 +21,43 @@ def csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return csv_io.read_csv(spark, f"{root}/store_sales", STORE_SALES, multi_line=True)
 
 
+CSV_FEEDS = ("store_sales", "store_weather", "product_promos", "city_events")
+
+
+def export_feeds(spark: SparkSession, base_dir: str, folder: str) -> dict[str, str]:
+    """Writes the four daily feeds as header CSV under ``folder`` and returns each one's path."""
+    paths = {name: f"{folder}/{name}" for name in CSV_FEEDS}
+    for name, path in paths.items():
+        csv_io.write_csv(read_feed(spark, base_dir, name), path, single_file=False)
+    return paths
+
+
+def features_from_csv(spark: SparkSession, paths: dict[str, str], out: str) -> DataFrame:
+    """The feature table built from header CSV feeds alone, written to the table ``out`` and read back.
+
+    ``paths`` names the CSV of each feed in CSV_FEEDS; columns are found by their names in the header.
+    """
+    feeds = (csv_io.read_by_name(spark, paths[name], FEEDS[name]) for name in CSV_FEEDS)
+    tables.replace_table(features.build_features(*feeds), out)
+    return tables.read_table(spark, out)
+
+
+def csv_feature_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feeds exported as header CSV, and the feature table built from these files."""
+    root = run_dir(spark, "csv_feature_job")
+    return features_from_csv(spark, export_feeds(spark, base_dir, root), f"{root}/features")
+
+
+def infer_feed_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The type of each column of the exported feeds, read back as if no schema were known."""
+    paths = export_feeds(spark, base_dir, run_dir(spark, "infer_feed_schema"))
+    rows = []
+    for name, path in paths.items():
+        typed = csv_io.read_by_name(spark, path)
+        rows += [(name, k, field.name, field.dataType.simpleString()) for k, field in enumerate(typed.schema, 1)]
+    return spark.createDataFrame(rows, "feed string, position int, column_name string, data_type string")
+
+
 def result_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """The forecast table written under a folder and read back by name."""
     root = run_dir(spark, "result_scan")
@@ -38,7 +76,7 @@ def fallback_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _baseline_leaderboard(spark: SparkSession, base_dir: str, feature_rows: DataFrame | None = None) -> DataFrame:
-    rows = common.feature_table(spark, base_dir) if feature_rows is None else feature_rows
+    rows = tables.materialize(spark, common.feature_table(spark, base_dir), "features") if feature_rows is None else feature_rows
     stacked = modelling.baseline_predictions(rows.where(F.col("units_sold").isNotNull()))
     return evaluate.leaderboard(evaluate.leaderboard_raw(stacked, modelling.BASELINE_MODELS), modelling.run_stamp())
 
@@ -110,6 +148,31 @@ def publish_results(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish(spark, _results(spark, base_dir), job_dir(spark, "published", base_dir))
 
 
+def dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """All figures of the dashboard from the result tables under ``root``: (report, item, value).
+
+    Nothing else is read, so the figures change when a table is replaced, and only then.
+    """
+    metrics, fc, recs = (tables.read_table(spark, tables.table_path(root, name), RESULTS[name]) for name in RESULTS)
+    kpis = reports.kpis(fc, recs)
+    items = F.explode(F.array(*(F.struct(F.lit(c).alias("item"), F.col(c).cast("double").alias("value")) for c in kpis.columns)))
+    demand = reports.category_demand(fc).select("category", F.col("forecast_units").cast("double"))
+    errors = F.explode(F.array(*(F.struct(F.lit(c.upper()).alias("report"), F.col(c).alias("value")) for c in ("mae", "rmse"))))
+    return (
+        kpis.select(items.alias("i")).select(F.lit("kpi").alias("report"), "i.item", "i.value")
+        .union(demand.select(F.lit("category_demand"), "*"))
+        .union(metrics.select("model", errors.alias("e")).select("e.report", "model", "e.value"))
+    )
+
+
+def published_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dashboard's figures from the published tables; they are published first if they never were."""
+    root = job_dir(spark, "published", base_dir)
+    if any(versions.latest_write(spark, tables.table_path(root, name)) is None for name in RESULTS):
+        publish_results(spark, base_dir).collect()
+    return dashboard(spark, root)
+
+
 CSV_SCAN_SQL = "SELECT * FROM store_sales"
 
 PUBLISHED_COUNTS_SQL = f"""
@@ -118,3 +181,16 @@ SELECT 'model_metrics' AS table_name, 3::BIGINT AS rows
 UNION ALL SELECT 'forecasts', count(*)::BIGINT FROM forecasts
 UNION ALL SELECT 'recommendations', count(*)::BIGINT FROM recommendations
 """
+
+CSV_FEATURES_SQL = f"WITH {sql.FEATURE_TABLE} SELECT * FROM feature_table"
+
+PUBLISHED_DASHBOARD_SQL = f"""
+WITH {sql.RECOMMENDATIONS}, {modelling.TEST_ROWS}, {modelling.BOARD}
+SELECT 'kpi' AS report, 'total_forecast' AS item, coalesce(sum(forecast_units), 0)::DOUBLE AS value FROM forecasts
+UNION ALL SELECT 'kpi', 'products', count(DISTINCT product_id) FROM forecasts
+UNION ALL SELECT 'kpi', 'stores', count(DISTINCT store_id) FROM forecasts
+UNION ALL SELECT 'kpi', 'total_reorder', coalesce(sum(reorder_units), 0) FROM recommendations
+UNION ALL SELECT 'category_demand', coalesce(category, 'Sin categoria'), round_even(sum(forecast_units), 2) FROM forecasts GROUP BY 2
+UNION ALL SELECT 'MAE', model, round_even(mae, 3) FROM raw
+UNION ALL SELECT 'RMSE', model, round_even(rmse, 3) FROM raw
+"""

@@ -1,8 +1,10 @@
 """Reporting jobs over the forecast and recommendation tables.
 
-They read the trailing-mean forecasts and the recommendations built from
-them; with published tables, pass those to the operators in
-:mod:`shelfcast.operators.reports` instead.
+They read the trailing-mean forecasts and the recommendations built from them.
+Jobs that need the forecasts more than once take ``published``, the folder of
+result tables that an earlier run published; they then read these and build
+nothing. Other reports get published tables through the operators in
+:mod:`shelfcast.operators.reports`.
 """
 
 from __future__ import annotations
@@ -12,7 +14,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import replenish, reports
 from shelfcast.plans import common, sql
-from shelfcast.sources.tables import materialize
+from shelfcast.sources.tables import materialize, read_result
+
+
+def _forecasts(spark: SparkSession, base_dir: str, published: str | None) -> DataFrame:
+    """The published forecasts, or else new ones, written once."""
+    return read_result(spark, published, "forecasts") if published else materialize(spark, common.forecast_table(spark, base_dir), "forecasts")
 
 
 def _busiest(forecasts: DataFrame, col: str) -> str | None:
@@ -95,15 +102,15 @@ def _first_products(forecasts: DataFrame, n: int = 5) -> DataFrame:
     return reports.options(forecasts, "product_id").where(F.col("position") <= n).select("value")
 
 
-def _selected(spark: SparkSession, base_dir: str) -> DataFrame:
-    fc = common.forecast_table(spark, base_dir)
+def _selected(spark: SparkSession, base_dir: str, published: str | None) -> DataFrame:
+    fc = _forecasts(spark, base_dir, published)
     stores = fc.where(F.col("store_id").isNotNull()).select("store_id").distinct()
     return reports.select_in(fc, stores, _first_products(fc))
 
 
-def multi_select_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+def multi_select_filter(spark: SparkSession, base_dir: str, published: str | None = None) -> DataFrame:
     """Forecasts of all stores for the first five products."""
-    return _selected(spark, base_dir).select("date", "store_id", "product_id", "category", "forecast_units")
+    return _selected(spark, base_dir, published).select("date", "store_id", "product_id", "category", "forecast_units")
 
 
 _SELECTED = """
@@ -119,9 +126,9 @@ SELECT date, store_id, product_id, category, forecast_units FROM sel
 """
 
 
-def forecast_series(spark: SparkSession, base_dir: str) -> DataFrame:
+def forecast_series(spark: SparkSession, base_dir: str, published: str | None = None) -> DataFrame:
     """The selected forecasts as dated series per product and store, numbered in order."""
-    sel = _selected(spark, base_dir)
+    sel = _selected(spark, base_dir, published)
     return reports.add_position(sel, ["product_id", "store_id", "date"]).select(
         "position", "product_id", "store_id", "date", "forecast_units"
     )
@@ -153,9 +160,9 @@ SELECT coalesce((SELECT sum(forecast_units) FROM forecasts), 0.0)::DOUBLE AS tot
 """
 
 
-def filter_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
+def filter_forecasts(spark: SparkSession, base_dir: str, published: str | None = None) -> DataFrame:
     """The busiest store's first 100 forecasts in key order."""
-    fc = common.forecast_table(spark, base_dir)
+    fc = _forecasts(spark, base_dir, published)
     return reports.find(fc, store=_busiest(fc, "store_id"), limit=100)
 
 
@@ -166,9 +173,9 @@ SELECT * FROM forecasts WHERE store_id = (SELECT store_id FROM busiest) ORDER BY
 """
 
 
-def product_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+def product_lookup(spark: SparkSession, base_dir: str, published: str | None = None) -> DataFrame:
     """The busiest product's first 100 forecasts; an unknown product is an error."""
-    fc = common.forecast_table(spark, base_dir)
+    fc = _forecasts(spark, base_dir, published)
     return reports.for_product(fc, _busiest(fc, "product_id"), limit=100)
 
 
@@ -230,9 +237,9 @@ def total_reorder(spark: SparkSession, base_dir: str) -> DataFrame:
 TOTAL_REORDER_SQL = f"WITH {sql.RECOMMENDATIONS} SELECT coalesce(sum(reorder_units), 0.0)::DOUBLE AS total FROM recommendations"
 
 
-def distinct_options(spark: SparkSession, base_dir: str) -> DataFrame:
+def distinct_options(spark: SparkSession, base_dir: str, published: str | None = None) -> DataFrame:
     """Store and product choices for a selector, with the default choices marked."""
-    fc = common.forecast_table(spark, base_dir)
+    fc = _forecasts(spark, base_dir, published)
     stores = reports.options(fc, "store_id").select(
         F.lit("store").alias("kind"), "value", "position", F.lit(True).alias("is_default")
     )

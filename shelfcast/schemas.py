@@ -69,12 +69,28 @@ EVENT_RULES = T.StructType(
     ]
 )
 
+PRODUCT_SUPPLY = T.StructType(
+    [
+        T.StructField("product_id", T.StringType()),
+        T.StructField("supplier_id", T.StringType()),
+        T.StructField("lead_time_days", T.IntegerType()),
+        T.StructField("pack_size", T.LongType()),
+        T.StructField("min_order_units", T.LongType()),
+        T.StructField("updated_at", T.TimestampType()),
+    ]
+)
+
 FEEDS = {
     "store_sales": STORE_SALES,
     "store_weather": STORE_WEATHER,
     "product_promos": PRODUCT_PROMOS,
     "city_events": CITY_EVENTS,
     "event_rules": EVENT_RULES,
+    "product_supply": PRODUCT_SUPPLY,
+    # The days ahead, in the layout of the past days' feeds.
+    "weather_outlook": STORE_WEATHER,
+    "planned_promos": PRODUCT_PROMOS,
+    "planned_events": CITY_EVENTS,
 }
 
 # Date text column and entity id columns of each daily feed.

@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-FEEDS = ("store_sales", "store_weather", "product_promos", "city_events", "event_rules")
+FEEDS = ("store_sales", "store_weather", "product_promos", "city_events", "event_rules", "product_supply")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -23,6 +23,7 @@ def _sales_rows():
         (2, "", "T1", "", "Town", "P2", "tea, green", "drinks", None, None, None, None, ts),
         (3, None, "T2", None, "Ville", "P3", "línea\tcon tab", "pantry", -1, 2.25, -2.25, 0, ts),
         (3, None, "T2", None, "Ville", "P3", "línea\tcon tab", "pantry", -1, 2.25, -2.25, 0, ts),
+        (4, "\\", "T2", "\"", "a\\\"", "\"\"", "\\,\"x\\\\", ",", 0, 0.0, 0.0, 0, ts),
     ]
 
 
