@@ -151,8 +151,11 @@ def _neighbours(shared: DataFrame, sets: DataFrame, similarity: float) -> DataFr
     members = dealt.groupBy("key", "low", "high").agg(F.sort_array(F.collect_set("class_id")).alias("members")).select("members")
     # Near copies share many fragments; documents that meet again in the same company are looked at once.
     met = materialize(shared.sparkSession, members.where(F.size("members") > 1).distinct(), "shared_by")
-    rows = met.select(F.xxhash64("members").alias("company"), F.explode("members").alias("doc_id"))
-    sketched = rows.join(sets.select("doc_id", "sketch"), "doc_id").groupBy("company").agg(F.collect_list(F.struct("doc_id", "sketch")).alias("members"))
+    rows = met.select(F.xxhash64("members").alias("company"), F.get("members", 0).alias("first"), F.explode("members").alias("doc_id"))
+    # The companies of one group mostly begin with the same document. Dealt by it, they meet in few
+    # tasks, so the group is connected once and not again in every task.
+    dealt = rows.join(sets.select("doc_id", "sketch"), "doc_id").repartition("first")
+    sketched = dealt.groupBy("first", "company").agg(F.collect_list(F.struct("doc_id", "sketch")).alias("members"))
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         above = {}  # leads from each document to the first one that it reaches
