@@ -248,22 +248,35 @@ def _links(texts: DataFrame, classes: DataFrame, size: int, similarity: float) -
 def components(edges: DataFrame) -> DataFrame:
     """The smallest id that each node of ``edges`` (a, b) can reach: (node, component).
 
-    Every round gives each node the smallest label next to it and then that
-    label's own label, so distances halve. Rounds are written, as each reads
-    the one before twice.
+    In every round, each node merges with the first of its neighbours in an
+    order drawn for that round, and edges within a merged node disappear. So
+    edges and nodes shrink by a share of what is left, also in long chains,
+    and a large group takes part in the first rounds only.
     """
-    spark = edges.sparkSession
-    both = materialize(spark, edges.select("a", "b").union(edges.select("b", "a")).distinct(), "links")
-    labels = materialize(spark, both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("component")), "labels")
-    while True:
-        near = both.join(labels.select(F.col("node").alias("b"), "component"), "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
-        lower = labels.join(near, "node").select("node", F.least("component", "near").alias("next"), "component")
-        jump = labels.select(F.col("node").alias("next"), F.col("component").alias("beyond"))
-        step = lower.join(jump, "next").select("node", F.least("next", "beyond").alias("component"), (F.least("next", "beyond") < F.col("component")).alias("moved"))
-        step = materialize(spark, step, "labels")
-        if step.where("moved").isEmpty():
-            return step.select("node", "component")
-        labels = step.select("node", "component")
+    spark, merged = edges.sparkSession, []
+    left = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    left = materialize(spark, left, "links")
+    while not left.isEmpty():
+        place = lambda c: F.struct(F.xxhash64(F.col(c), F.lit(len(merged))).alias("place"), F.col(c).alias("node"))
+        near = left.select("a", place("b").alias("near")).union(left.select(F.col("b").alias("a"), place("a").alias("near")))
+        first = near.groupBy(F.col("a").alias("node")).agg(F.min("near").alias("near"))
+        first = first.select("node", F.least(place("node"), "near")["node"].alias("into"))
+        first = materialize(spark, first, "merged")
+        beyond = first.select(F.col("node").alias("into"), F.col("into").alias("root"))
+        merged.append(materialize(spark, first.join(beyond, "into").select("node", "root"), "merged"))
+        for end in ("a", "b"):
+            left = left.join(merged[-1].select(F.col("node").alias(end), F.col("root").alias(f"_{end}")), end)
+        left = left.where("_a != _b").select(F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b")).distinct()
+        left = materialize(spark, left, "links")
+    if not merged:
+        return spark.createDataFrame([], "node long, component long")
+    found = merged[0]
+    for step in merged[1:]:
+        found = found.join(step.select(F.col("node").alias("root"), F.col("root").alias("_next")), "root", "left").select(
+            "node", F.coalesce("_next", "root").alias("root")
+        )
+    found = materialize(spark, found, "roots")
+    return found.join(found.groupBy("root").agg(F.min("node").alias("component")), "root").select("node", "component")
 
 
 def near_copies(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:

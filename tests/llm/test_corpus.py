@@ -152,6 +152,22 @@ def test_near_copies_match_brute_force(docs, rows):
     assert {r.doc_id for r in near_copies.drop_near_copies(docs).collect()} == set(group.values())
 
 
+def test_components(spark):
+    rnd = random.Random(8)
+    chain, star = [(k, k + 1) for k in range(300)], [(1000, 1000 + k) for k in range(1, 200)]
+    loose = [(2000 + rnd.randrange(200), 2000 + rnd.randrange(200)) for _ in range(110)]
+    edges, group = [*chain, *star, *loose, (5, 5), (9, 8)], {}
+    for a, b in edges:
+        group.setdefault(a, {a}), group.setdefault(b, {b})
+        if group[a] is not group[b]:
+            group[a] |= group[b]
+            group |= {k: group[a] for k in group[b]}
+    found = near_copies.components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert {r.node: r.component for r in found} == {k: min(own) for k, own in group.items() if len(own) > 1}
+    assert len(found) == len({r.node for r in found})
+    assert near_copies.components(spark.createDataFrame([(1, 1)], "a long, b long")).count() == 0
+
+
 def test_copies_linked_only_by_shared_edits(spark):
     rnd = random.Random(5)
     base, rows = prose(rnd, 60).split(), []
