@@ -34,8 +34,8 @@ class ForecastConfig:
     boost_iterations: int = 45
     boost_depth: int = 6
     seed: int = 42
-    # Tasks that the training rows are dealt to; 0 takes the session's
-    # spark.sql.shuffle.partitions. Seeded trees draw their samples per task, so
+    # Tasks that the training rows are dealt to; 0 takes one per core of the
+    # session (spark.default.parallelism). Seeded trees draw their samples per task, so
     # set a number to get the same trees on clusters of different sizes.
     training_partitions: int = 0
     # Histogram bins per input of the tree models. Heavy-tailed inputs (stock
