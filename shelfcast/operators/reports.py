@@ -25,7 +25,7 @@ def _cols(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def add_position(df: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
+def add_position(df: DataFrame, order: Sequence[Column | str], name: str = "position", kind: str = "int") -> DataFrame:
     """Numbers all rows 1, 2, ... in ``order`` without a single-task window.
 
     One pass sorts the rows globally (range partitions, each sorted) and
@@ -34,7 +34,8 @@ def add_position(df: DataFrame, order: Sequence[Column | str], name: str = "posi
     per partition, one small row each, then give every partition's offset.
     Reading the written rows back, rather than recomputing the sort, keeps
     the partition ids and the counts from the same pass. ``order`` should be
-    a total order (end with key columns) so the numbering is stable.
+    a total order (end with key columns) so the numbering is stable. ``kind``
+    is the type of the numbers; tables of over two billion rows need ``long``.
     """
     order = _cols(order)
     spark = df.sparkSession
@@ -49,7 +50,7 @@ def add_position(df: DataFrame, order: Sequence[Column | str], name: str = "posi
         "_pid",
         F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
     )
-    numbered = written.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_off") + F.col("_idx") + 1).cast("int"))
+    numbered = written.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_off") + F.col("_idx") + 1).cast(kind))
     return numbered.drop("_pid", "_idx", "_off")
 
 
