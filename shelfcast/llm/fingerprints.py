@@ -4,10 +4,15 @@ A run of K words is an anchor (a closed syncmer) if, of the runs of S words in
 it, the one with the smallest hash comes first or last. Whether a run is an
 anchor depends on its own words alone, not on its surroundings, so text that
 two documents share gives the same anchors in both, wherever it lies. The
-fingerprint holds all anchors with their positions, so it grows with the text,
-and comparing two fingerprints tells which share of all their anchors the
-documents have in common. Texts with fewer than K words, such as those in scripts without
-spaces, are read by character instead of by word.
+fingerprint holds all anchors with their positions, so it grows with the text.
+
+Two fingerprints are compared by their steps: an anchor together with its
+distance from the one before. Shared text keeps its steps even where it has
+moved, while anchors that agree by chance seldom lie equally far apart.
+
+Both ends of a text are filled up with blanks, which come before all words, so
+its first and last words always give anchors, however short it is. In scripts
+without spaces, every character counts as a word.
 """
 
 from __future__ import annotations
@@ -15,28 +20,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.text import full_text, words
+from shelfcast.llm.text import full_text
 from shelfcast.operators.reports import add_position
 
 K, S = 5, 2
-NONE = "array<struct<hash: bigint, place: int>>"
+# Thai and Lao, Burmese, Khmer, kana, and Chinese characters.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF"
+SYMBOL = rf"[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]+"
+BLANK, LOWEST = 0, -(1 << 63)
 
 
 def anchors(docs: DataFrame, text: str, name: str) -> DataFrame:
     """Adds ``name``, the closed syncmers of column ``text`` in their order: (hash, place).
 
-    ``place`` counts the words, or characters, before the anchor. A text too
-    short for any anchor has one: its own hash. An empty or null
-    text has none.
+    ``place`` counts words, blanks included, before the anchor. A text without
+    words, or null, has no anchors.
     """
-    word_list = docs.withColumn("_words", words(full_text(text)))
-    symbols = F.when(F.size("_words") >= K, F.col("_words")).otherwise(F.split(full_text(text), ""))
-    hashed = word_list.withColumn("_h", F.transform(symbols, lambda w: F.xxhash64(w)))
+    blanks = F.array_repeat(F.lit(BLANK).cast("long"), K - 1)
+    hashes = F.transform(F.regexp_extract_all(full_text(text), F.lit(SYMBOL), F.lit(0)), lambda w: F.xxhash64(w))
+    hashed = docs.withColumn("_h", F.concat(blanks, hashes, blanks))
     h = F.col("_h")
-    inner = hashed.withColumn(
-        "_s",
-        F.when(F.size(h) >= K, F.transform(F.sequence(F.lit(0), F.size(h) - S), lambda i: F.xxhash64(F.get(h, i), F.get(h, i + 1)))),
-    )
+    pair = lambda i: F.when((F.get(h, i) == BLANK) & (F.get(h, i + 1) == BLANK), F.lit(LOWEST)).otherwise(F.xxhash64(F.get(h, i), F.get(h, i + 1)))
+    inner = hashed.withColumn("_s", F.transform(F.sequence(F.lit(0), F.size(h) - S), pair))
     s, last = F.col("_s"), K - S
     edges = F.transform(
         F.sequence(F.lit(0), F.size(s) - last - 1),
@@ -45,15 +50,19 @@ def anchors(docs: DataFrame, text: str, name: str) -> DataFrame:
             F.struct(F.xxhash64(F.get(s, i), F.get(h, i + S), F.get(s, i + last)).alias("hash"), i.alias("place")),
         ),
     )
-    found = inner.withColumn("_found", F.when(s.isNotNull(), F.array_compact(edges)).otherwise(F.array().cast(NONE)))
-    short = F.when(F.length(full_text(text)) > 0, F.array(F.struct(F.xxhash64(full_text(text)).alias("hash"), F.lit(0).alias("place")))).otherwise(F.array().cast(NONE))
-    return found.withColumn(name, F.when(F.size("_found") > 0, F.col("_found")).otherwise(short)).drop("_words", "_h", "_s", "_found")
+    no_words = F.size(h) == 2 * (K - 1)
+    return inner.withColumn(name, F.when(no_words, F.array().cast("array<struct<hash: bigint, place: int>>")).otherwise(F.array_compact(edges))).drop("_h", "_s")
+
+
+def steps(found: Column) -> Column:
+    """Each anchor and its distance from the one before, as one number."""
+    return F.transform(found, lambda v, i: F.hash(v["hash"], v["place"] - F.get(found, i - 1)["place"]))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of common hashes of two lists of anchors, from 0 to 1; two empty ones are alike."""
-    union = F.size(F.array_union(a["hash"], b["hash"]))
-    return F.when(union == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a["hash"], b["hash"])) / union).cast("double")
+    """Share of common steps in all steps of two texts, from 0 to 1; two texts without any are alike."""
+    union = F.size(F.array_union(a, b))
+    return F.when(union == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / union).cast("double")
 
 
 def as_text(found: Column) -> Column:
@@ -67,7 +76,7 @@ def followers(docs: DataFrame) -> DataFrame:
     ``cut`` is a quarter of the length of the document before.
     """
     ids = docs.where("doc_id is not null").select("doc_id", F.length(full_text("text")).alias("n")).groupBy("doc_id").agg(F.max("n").alias("n"))
-    placed = add_position(ids, ["doc_id"])
+    placed = add_position(ids, ["doc_id"], kind="long")
     total = placed.count()
     own = placed.select("doc_id", "position")
     before = placed.select(
@@ -89,7 +98,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null").select("doc_id", full_text("text").alias("text"))
     linked = texts.join(followers(docs), "doc_id")
     heads = anchors(linked.select("before", F.col("text").alias("_next"), "cut"), "_next", "_a").select(
-        F.col("before").alias("doc_id"), F.substring("_next", F.lit(1), F.col("cut")).alias("head"), F.col("_a").alias("next_anchors")
+        F.col("before").alias("doc_id"), F.substring("_next", F.lit(1), F.col("cut")).alias("head"), steps(F.col("_a")).alias("next_steps")
     )
     n = F.length("text")
     edited = texts.join(heads, "doc_id").withColumn(
@@ -100,17 +109,19 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         "doc_id",
         n.cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        F.col("_own").alias("a"),
-        F.col("_edited").alias("b"),
-        "next_anchors",
+        as_text(F.col("_own")).alias("fingerprint"),
+        as_text(F.col("_edited")).alias("edited_fingerprint"),
+        steps(F.col("_own")).alias("a"),
+        steps(F.col("_edited")).alias("b"),
+        "next_steps",
     )
     a, b = F.col("a"), F.col("b")
     return done.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
-        as_text(a).alias("fingerprint"),
-        as_text(b).alias("edited_fingerprint"),
+        "fingerprint",
+        "edited_fingerprint",
         likeness(a, b).alias("near_edited"),
-        likeness(a, F.col("next_anchors")).alias("near_next"),
+        likeness(a, F.col("next_steps")).alias("near_next"),
     ).dropDuplicates(["doc_id"])

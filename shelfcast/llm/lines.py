@@ -7,10 +7,11 @@ constant and the others are fields. A line with its fields left open is a
 template, and templates that recur across documents are dropped, except where
 they occur first.
 
-Whole documents that are copied repeat all their lines, too, but always beside
-the same neighbours. Such repetition is left to document deduplication: a
-template counts once per context (the leaves of the lines around it), and it
-must occur in many contexts for the number of times it occurs.
+Copies of a whole document repeat all its lines, too, but that is left to
+document deduplication: a group of copies counts as one document, however large
+it is. To tell copies, each document draws a few of its lines, long ones more
+often than short ones, by a hash that is the same everywhere. Copies draw the
+same lines, and documents that merely share a notice mostly draw others.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from shelfcast.sources.tables import materialize
 
 DEPTH = 3  # leading words that choose a leaf
 FIELD = "<*>"
+DRAWS = ["draw1", "draw2", "draw3"]
 
 
 def _masked(word: Column) -> Column:
@@ -30,47 +32,64 @@ def _masked(word: Column) -> Column:
     return F.when(word.rlike("[0-9]"), F.lit(FIELD)).otherwise(word)
 
 
+def _draw(lines: Column | str, seed: int) -> Column:
+    """One of a document's lines, by its start; the chance of each grows with its number of words."""
+    share = lambda x: (F.pmod(F.xxhash64(x.start, F.lit(seed)), F.lit(1 << 31)) + 1) / (1 << 31)
+    return F.array_min(F.transform(lines, lambda x: F.struct((-F.ln(share(x)) / x.n).alias("rank"), x.start.alias("start"))))["start"]
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """The lines with words: doc_id, place, line, leaf and context."""
-    leaf = lambda w: F.when(F.size(w) > 0, F.xxhash64(F.size(w), F.transform(F.slice(w, 1, DEPTH), _masked)))
+    """The lines with words: doc_id, place, line, leaf and the document's draws."""
+    start = lambda w: F.xxhash64(F.transform(F.slice(w, 1, DEPTH), _masked))
     lines = docs.where("doc_id is not null").select("doc_id", F.split(full_text("text"), "\n").alias("lines"))
-    leaves = lines.withColumn("leaves", F.transform(F.transform("lines", words), leaf))
-    placed = leaves.withColumn(
-        "placed",
+    sized = lines.withColumn("known", F.transform(F.transform("lines", words), lambda w: F.struct(F.size(w).alias("n"), start(w).alias("start"))))
+    placed = sized.select(
+        "doc_id",
         F.filter(
-            F.transform("lines", lambda line, i: F.struct(i.alias("place"), line.alias("line"), F.get("leaves", i).alias("leaf"))),
-            lambda x: x.leaf.isNotNull(),
-        ),
-    ).withColumn("leaves", F.array_compact("leaves"))
-    k = F.col("k")
-    around = F.xxhash64(F.when(k > 0, F.get("leaves", F.greatest(k - 1, F.lit(0)))), F.get("leaves", k + 1))
+            F.transform("lines", lambda line, i: F.struct(i.alias("place"), line.alias("line"), F.get("known", i).alias("known"))),
+            lambda x: x.known.n > 0,
+        ).alias("placed"),
+    )
+    drawn = placed.select("doc_id", "placed", *[_draw(F.col("placed.known"), k).alias(name) for k, name in enumerate(DRAWS)])
     # An inner explode would make Spark filter for texts with lines first, and so
     # work out every line's leaf once per line.
-    rows = placed.select("doc_id", "leaves", F.posexplode_outer("placed").alias("k", "x")).where("k is not null")
-    return rows.select("doc_id", "x.*", around.alias("context"))
+    rows = drawn.select("doc_id", *DRAWS, F.explode_outer("placed").alias("x")).where("x is not null")
+    return rows.select("doc_id", *DRAWS, "x.place", "x.line", F.xxhash64("x.known.n", "x.known.start").alias("leaf"))
 
 
-def recurring_lines(docs: DataFrame, min_contexts: int = 3, min_spread: float = 0.125, likeness: float = 0.7) -> DataFrame:
+def _count_documents(rows: DataFrame, *keys: str) -> DataFrame:
+    """How many documents hold each key, copies counted once, and the first occurrence: (keys, documents, first).
+
+    Documents merge if they agree in a draw, one draw after another. Copies with
+    edits differ in few of them, so next to none are left apart in the end.
+    """
+    for k, draw in enumerate(DRAWS):
+        rows = rows.groupBy(*keys, draw).agg(*[F.min(other).alias(other) for other in DRAWS[k + 1 :]], F.min("first").alias("first"))
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("documents"), F.min("first").alias("first"))
+
+
+def recurring_lines(docs: DataFrame, min_documents: int = 3, likeness: float = 0.7) -> DataFrame:
     """The lines to drop, as (doc_id, place); ``place`` counts a text's lines from 0.
 
-    A template recurs if it occurs in ``min_contexts`` different contexts and
-    in at least ``min_spread`` contexts per occurrence. Its first occurrence
-    (smallest doc_id, then place) stays. At least ``likeness`` of a
-    template's words are constant; other lines are templates of their own.
+    A template recurs if ``min_documents`` documents hold it, copies of a
+    document counted once. Its first occurrence (smallest doc_id, then place)
+    stays. At least ``likeness`` of a template's words are constant; other
+    lines are templates of their own.
     """
     spark = docs.sparkSession
     lines = _lines(docs)
-    leaves = lines.groupBy("leaf", "context").agg(F.count(F.lit(1)).alias("n")).groupBy("leaf").agg(F.count(F.lit(1)).alias("contexts"))
-    shared = lines.join(leaves.where(F.col("contexts") >= min_contexts).select("leaf"), "leaf", "left_semi")
+    # A leaf has at least as many first draws as any of its templates has documents.
+    leaves = lines.select("leaf", DRAWS[0]).distinct().groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
+    # Written first, so that Spark knows its size: while it is small, no text is shuffled here.
+    shared = lines.join(materialize(spark, leaves, "line_leaves"), "leaf", "left_semi")
     masked = F.array_join(F.transform(words(F.col("line")), _masked), " ")
-    shared = materialize(spark, shared.select("doc_id", "place", "leaf", "context", masked.alias("line")), "lines")
-
-    # From here on, equal lines in equal contexts are one row with a count.
-    seen = shared.groupBy("leaf", "line", "context").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "place")).alias("first"))
-    seen = materialize(spark, seen, "line_contexts")
-    kinds = seen.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("contexts"))
-    tokens = kinds.select("leaf", "line", "contexts", F.posexplode(F.split("line", " ")).alias("at", "word"))
-    constant = tokens.groupBy("leaf", "at", "word").agg(F.sum("contexts").alias("support")).where(F.col("support") >= min_contexts)
+    shared = materialize(spark, shared.select("doc_id", "place", "leaf", *DRAWS, masked.alias("line")), "lines")
+
+    # From here on, equal lines of documents with equal draws are one row.
+    seen = materialize(spark, shared.groupBy("leaf", "line", *DRAWS).agg(F.min(F.struct("doc_id", "place")).alias("first")), "line_kinds")
+    kinds = seen.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("n"))
+    tokens = kinds.select("leaf", "line", "n", F.posexplode(F.split("line", " ")).alias("at", "word"))
+    constant = tokens.groupBy("leaf", "at", "word").agg(F.sum("n").alias("support")).where(F.col("support") >= min_documents)
     open_word = F.when(F.col("support").isNull(), F.lit(FIELD)).otherwise(F.col("word"))
     templates = (
         tokens.join(constant, ["leaf", "at", "word"], "left")
@@ -84,13 +103,7 @@ def recurring_lines(docs: DataFrame, min_contexts: int = 3, min_spread: float =
         )
     )
     templated = materialize(spark, seen.join(templates, ["leaf", "line"]), "line_templates")
-    counts = (
-        templated.groupBy("template", "leaf", "context")
-        .agg(F.sum("n").alias("n"), F.min("first").alias("first"))
-        .groupBy("template", "leaf")
-        .agg(F.count(F.lit(1)).alias("contexts"), F.sum("n").alias("n"), F.min("first").alias("first"))
-        .where((F.col("contexts") >= min_contexts) & (F.col("contexts") >= min_spread * F.col("n")))
-    )
+    counts = _count_documents(templated, "template", "leaf").where(F.col("documents") >= min_documents)
     dropped = templated.select("leaf", "line", "template").distinct().join(counts, ["template", "leaf"]).select("leaf", "line", "first")
     return (
         shared.join(dropped, ["leaf", "line"])
@@ -107,6 +120,7 @@ def drop_recurring_lines(docs: DataFrame, **rules) -> DataFrame:
     treated alike. ``rules`` are those of :func:`recurring_lines`.
     """
     places = recurring_lines(docs, **rules).groupBy("doc_id").agg(F.collect_set("place").alias("_places"))
+    places = materialize(docs.sparkSession, places, "dropped_lines")
     lines = F.split("text", "\n")
     left = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("_places", i)), "\n")
     return (

@@ -209,6 +209,45 @@ def test_recurring_lines_keep_the_first(docs):
     assert got[0].text is None
 
 
+def test_whole_notices_go_whatever_else_repeats(spark):
+    rnd = random.Random(8)
+    notice = "Printed for the weekly store meeting\nDo not copy or sell\nAsk the desk for more"
+    own = lambda k: f"{prose(random.Random(k), 3)} {k} {prose(rnd, 40)}"
+    texts = [f"{own(k)}\n{notice}\n{own(k + 100)}" for k in range(40)]
+    # Made-up near copies of one document, each with a line of its own. They hold the notice, too.
+    body = [f"{prose(random.Random(k), 3)} body{k} {prose(rnd, 20)}".replace("milk", "x") for k in range(12)]
+    texts += ["\n".join([*body[:6], f"copy made by clerk{k}x", *body[6:], notice]) for k in range(60)]
+    texts += ["one line that stands alone"] * 5
+    got = [r.text for r in lines.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()]
+    assert got[0] == texts[0]
+    assert got[1:40] == [t.replace(notice + "\n", "") for t in texts[1:40]]
+    assert all(set(body) <= set(t.split("\n")) and "Do not copy" not in t for t in got[40:100])
+    assert got[100:] == texts[100:]
+
+
+def test_anchors_match_plain_python(spark):
+    symbols = lambda text: re.findall(r"[\u3400-\u9FFF]|[^\x20\x09-\x0D\u3400-\u9FFF]+", text)
+    texts = ["", " \n", "one", "a b", "a b c d", "a a a a a a a", prose(random.Random(3), 300)]
+    filled = [[None] * 4 + symbols(t) + [None] * 4 for t in texts]
+    table = spark.createDataFrame(list({p for own in filled[2:] for p in zip(own, own[1:])}), "a string, b string")
+    word = lambda c: F.when(F.col(c).isNull(), F.lit(0).cast("long")).otherwise(F.xxhash64(c))
+    rank = {(r.a, r.b): r.h for r in table.select("a", "b", F.xxhash64(word("a"), word("b")).alias("h")).collect()}
+    rank[None, None] = -math.inf
+    for r in fingerprints.anchors(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "text", "found").collect():
+        ranks = [rank[p] for p in zip(filled[r.doc_id], filled[r.doc_id][1:])] if r.doc_id > 1 else []
+        assert [v.place for v in r.found] == [k for k in range(len(ranks) - 3) if min(ranks[k : k + 4]) in (ranks[k], ranks[k + 3])]
+
+
+def test_short_texts_keep_likeness_after_an_edit(spark):
+    texts = ["alpha beta gamma delta", "alpha beta gamma delta epsilon", "alpha x gamma delta", "zeta eta theta iota", "日本語の本", "日本語の本屋"]
+    found = fingerprints.anchors(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "text", "found")
+    own = found.select("doc_id", fingerprints.steps(F.col("found")).alias("s"))
+    pairs = own.join(own.select(F.col("doc_id").alias("other"), F.col("s").alias("t")), F.col("doc_id") < F.col("other"))
+    got = {(r.doc_id, r.other): r.near for r in pairs.select("doc_id", "other", fingerprints.likeness(F.col("s"), F.col("t")).alias("near")).collect()}
+    assert 0 < got[0, 1] < 1 and 0 < got[0, 2] < 1 and 0 < got[4, 5] < 1
+    assert got[0, 3] == got[3, 4] == 0
+
+
 def test_fingerprints(docs, rows):
     got = {r.doc_id: r for r in fingerprints.compare_with_edits(docs).collect()}
     assert len(got) == len(rows) and got[6].fingerprint == got[7].fingerprint and got[6].near_next == 1.0
