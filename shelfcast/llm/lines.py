@@ -41,14 +41,11 @@ def _draw(lines: Column | str, seed: int) -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     """The lines with words: doc_id, place, line, leaf and the document's draws."""
     start = lambda w: F.xxhash64(F.transform(F.slice(w, 1, DEPTH), _masked))
-    lines = docs.where("doc_id is not null").select("doc_id", F.split(full_text("text"), "\n").alias("lines"))
-    sized = lines.withColumn("known", F.transform(F.transform("lines", words), lambda w: F.struct(F.size(w).alias("n"), start(w).alias("start"))))
-    placed = sized.select(
+    split = F.transform(F.split(full_text("text"), "\n"), lambda line, i: F.struct(i.alias("place"), line.alias("line"), words(line).alias("words")))
+    known = lambda x: F.struct(F.size(x.words).alias("n"), start(x.words).alias("start"))
+    placed = docs.where("doc_id is not null").select(
         "doc_id",
-        F.filter(
-            F.transform("lines", lambda line, i: F.struct(i.alias("place"), line.alias("line"), F.get("known", i).alias("known"))),
-            lambda x: x.known.n > 0,
-        ).alias("placed"),
+        F.transform(F.filter(split, lambda x: F.size(x.words) > 0), lambda x: F.struct(x.place, x.line, known(x).alias("known"))).alias("placed"),
     )
     drawn = placed.select("doc_id", "placed", *[_draw(F.col("placed.known"), k).alias(name) for k, name in enumerate(DRAWS)])
     # An inner explode would make Spark filter for texts with lines first, and so
