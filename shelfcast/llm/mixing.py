@@ -100,9 +100,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int
     targets = materialize(docs.sparkSession, targets, "mix_targets")
     budgets = targets.where("source_size > 0").select(*SOURCE, (F.col("target") - F.col("whole") * F.col("source_size")).alias("budget"))
     plan = materialize(docs.sparkSession, targets.join(_thresholds(sized, budgets), SOURCE, "left"), "mix_plan")
-    repeats = F.col("whole") + F.when(F.col("draw") < F.col("below"), 1).otherwise(0)
+    repeats = F.least(F.col("whole") + F.when(F.col("draw") < F.col("below"), 1).otherwise(0), F.lit(max_repeats))
     return sized.join(plan, SOURCE).select(
-        "doc_id", "size", "source_size", "target", (F.least(repeats, F.lit(max_repeats)) * F.col("size")).alias("taken"), repeats.alias("repeats")
+        "doc_id", "size", "source_size", "target", (repeats * F.col("size")).alias("taken"), repeats.alias("repeats")
     )
 
 

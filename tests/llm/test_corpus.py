@@ -86,6 +86,14 @@ def test_mix_meets_targets(spark):
     assert mixing.take_mix(docs).count() == sum(r.repeats for r in rows)
 
 
+def test_no_document_is_taken_too_often(spark):
+    # A small source that the mix takes as often as it may, with many texts that have no words.
+    rows = [(k, "a b c", "large") for k in range(200)] + [(1000 + k, "" if k % 10 else "a b", "small") for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert mixing.mix(docs, weights=(1, 9)).agg(F.max("repeats")).first()[0] == 3
+    assert mixing.take_mix(docs, weights=(1, 9)).groupBy("doc_id").count().agg(F.max("count")).first()[0] == 3
+
+
 def test_pieces_equal_the_library(docs, rows, model):
     import sentencepiece
 
