@@ -37,7 +37,6 @@ LOOSE = {
 }
 CONTEXT = 24  # characters before a proposal that its features read
 ASKS = r"(?i)(?:phone|tel|call|mobile|fax|mail|contact|card|address|reach)[^A-Za-z0-9]*$"
-SAMPLE = 20_000  # proposals that the trees learn from, at most
 PRECISION = 0.98
 
 
@@ -120,13 +119,13 @@ def _examples(proposals: DataFrame) -> DataFrame:
     passes = F.lit(False)
     for kind, pattern in STRICT.items():
         passes = passes | (found.rlike(f"^(?:{pattern})$") & _valid(F.lit(kind), found))
-    sample = proposals.orderBy(F.xxhash64("doc_id", "start", "found"), "doc_id", "start").limit(SAMPLE).withColumn("label", passes.cast("double"))
-    looser = sample.where("label = 1").withColumn("found", F.regexp_replace(F.regexp_replace("found", r"^\+[0-9]{0,2} ?(?=[(0-9])", ""), "@", "(at)"))
-    return sample.unionByName(looser)
+    labelled = proposals.withColumn("label", passes.cast("double"))
+    looser = labelled.where("label = 1").withColumn("found", F.regexp_replace(F.regexp_replace("found", r"^\+[0-9]{0,2} ?(?=[(0-9])", ""), "@", "(at)"))
+    return labelled.unionByName(looser)
 
 
 def select_proposals(proposals: DataFrame) -> DataFrame:
-    """The ``proposals`` that boosted trees, fitted on a bounded sample of them, take for personal data."""
+    """The ``proposals`` that boosted trees, fitted on three quarters of the documents, take for personal data."""
     examples = materialize(proposals.sparkSession, _with_features(_examples(proposals)), "examples")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     kinds = examples.where(~held_out).agg(F.count_distinct("label")).first()[0]

@@ -287,6 +287,14 @@ def test_strict_personal_data(docs, rows):
         assert got[doc_id] == ",".join(f"{kind}:{start}:{end}" for start, end, kind in sorted(want))
 
 
+def test_trees_learn_from_all_proposals(spark):
+    # Made-up numbers, none of which passes a strict check.
+    found = F.concat(F.lit("555 "), F.lpad(F.col("id").cast("string"), 6, "0"))
+    proposals = spark.range(21_000).select(F.col("id").alias("doc_id"), F.lit(0).alias("start"), found.alias("found"))
+    examples = personal_data._examples(proposals)
+    assert examples.agg(F.count_distinct("doc_id"), F.sum("label")).first()[:] == (21_000, 0.0)
+
+
 def test_class_scores(docs, rows):
     got = class_model.score_documents(docs, F.col("doc_id") % 2 == 0).collect()
     tokens = {r[0]: [*words("".join(c.lower() if c.isascii() else c for c in r[1] or "")), None] for r in rows}
