@@ -44,16 +44,20 @@ READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+# A file whose fields may hold line breaks is read whole by one task, so large exports are cut into files of at most so many rows.
+ROWS_PER_FILE = 500_000
+
 
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Replaces ``path`` with the rows of ``df`` as header CSV.
 
     With ``single_file`` the folder holds exactly one data file; the rows are
     gathered by a final one-partition exchange, so upstream stages keep their
-    parallelism. Use it for result tables, not for the raw feeds.
+    parallelism. Use it for result tables, not for the raw feeds. Otherwise
+    no file has more than ROWS_PER_FILE rows.
     """
-    out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    out = df.repartition(1).write if single_file else df.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+    out.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:

@@ -88,3 +88,12 @@ def test_dashboard_reads_stored_tables_alone(spark, smallest_dir, scratch):
     assert after == before | {("kpi", "total_reorder"): 2.0 * recs.count()}
     with pytest.raises(FileNotFoundError):
         publishing.dashboard(spark, os.path.join(scratch, "elsewhere"))
+
+
+def test_large_exports_are_cut_into_files(spark, scratch):
+    rows = spark.range(0, csv_io.ROWS_PER_FILE + 1, 1, 1)
+    csv_io.write_csv(rows, f"{scratch}/parts", single_file=False)
+    csv_io.write_csv(rows, f"{scratch}/one")
+    parts, one = (csv_io.read_csv(spark, f"{scratch}/{name}", rows.schema, multi_line=True) for name in ("parts", "one"))
+    assert (len(parts.inputFiles()), len(one.inputFiles())) == (2, 1)
+    assert parts.agg(F.count_distinct("id")).first()[0] == csv_io.ROWS_PER_FILE + 1
