@@ -97,3 +97,13 @@ def test_large_exports_are_cut_into_files(spark, scratch):
     parts, one = (csv_io.read_csv(spark, f"{scratch}/{name}", rows.schema, multi_line=True) for name in ("parts", "one"))
     assert (len(parts.inputFiles()), len(one.inputFiles())) == (2, 1)
     assert parts.agg(F.count_distinct("id")).first()[0] == csv_io.ROWS_PER_FILE + 1
+
+
+def test_types_from_exports_in_several_files(spark, smallest_dir, scratch, monkeypatch):
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 1000)
+    path = publishing.export_feeds(spark, smallest_dir, scratch)["store_sales"]
+    typed = csv_io.read_by_name(spark, path)
+    assert len(csv_io.read_csv(spark, path).inputFiles()) > 1
+    kinds = {field.name: field.dataType.simpleString() for field in typed.schema}
+    assert (kinds["record_id"], kinds["unit_price"], kinds["loaded_at"]) == ("bigint", "double", "timestamp")
+    assert typed.count() == read_feed(spark, smallest_dir, "store_sales").count()
