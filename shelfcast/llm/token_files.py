@@ -30,13 +30,11 @@ def write_token_files(encoded: DataFrame, path: str, separator: int) -> None:
     they must be valid UTF-8 (any id below 128 is).
     """
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [np.asarray(ids.values).astype(WIDTH).tobytes() if len(ids) else b"" for ids in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["value"])
-
+    # Packed without Python: a second worker beside the encoder's would double the processes of each task.
+    low_byte_first = lambda i: F.lpad(F.hex(F.shiftleft(i.bitwiseAND(255), 8) + F.shiftright(i, 8)), 4, "0")
+    packed = F.unhex(F.array_join(F.transform("ids", low_byte_first), ""))
     end = np.array([separator], WIDTH).tobytes().decode()
-    encoded.select("ids").mapInArrow(pack, "value binary").select(F.col("value").cast("string")).write.option("lineSep", end).text(path)
+    encoded.select(packed.cast("string").alias("value")).write.option("lineSep", end).text(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

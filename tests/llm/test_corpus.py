@@ -117,6 +117,18 @@ def test_token_files(docs, model, scratch, monkeypatch):
     assert sorted(r.document for r in found) == list(range(len(found)))
 
 
+def test_token_files_are_packed_without_python(spark, scratch, monkeypatch):
+    import numpy as np
+
+    ids = [[0, 1, 127, 128, 255, 256, 32767, 32768, 65535], [], [7]]
+    rows = spark.createDataFrame([(x,) for x in ids], "ids array<int>").coalesce(1)
+    with monkeypatch.context() as patch:
+        patch.delattr(type(rows), "mapInArrow")
+        token_files.write_token_files(rows, f"{scratch}/packed", 2)
+    content = b"".join(bytes(r.content) for r in token_files.read_token_files(spark, f"{scratch}/packed").orderBy("path").collect())
+    assert np.frombuffer(content, "<u2").tolist() == [i for x in ids for i in [*x, 2]]
+
+
 def test_token_stream_crosses_files(spark):
     import numpy as np
 
