@@ -3,6 +3,7 @@ import datetime as dt
 from shelfcast.schemas import STORE_SALES
 from shelfcast.session import TASK_SIZES
 from shelfcast.sources.feeds import feed_path, read_feed
+from shelfcast.streaming.sales_stream import sales_stream
 
 
 def test_feeds_are_read_in_tasks_of_bounded_size(spark, scratch):
@@ -21,3 +22,9 @@ def test_task_sizes_of_the_session_stay(spark, scratch):
     session.createDataFrame([], STORE_SALES).write.parquet(feed_path(scratch, "store_sales"))
     read_feed(session, scratch, "store_sales")
     assert session.conf.get(key) == "32m"
+
+
+def test_streamed_feeds_are_read_in_tasks_of_bounded_size(spark, scratch):
+    session = spark.newSession()
+    sales_stream(session, scratch)
+    assert {key: session.conf.get(key) for key in TASK_SIZES} == TASK_SIZES
