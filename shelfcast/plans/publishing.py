@@ -25,10 +25,10 @@ CSV_FEEDS = ("store_sales", "store_weather", "product_promos", "city_events")
 
 
 def export_feeds(spark: SparkSession, base_dir: str, folder: str) -> dict[str, str]:
-    """Writes the four daily feeds as header CSV under ``folder`` and returns each one's path."""
+    """Writes the four daily feeds as gzipped header CSV under ``folder`` and returns each one's path."""
     paths = {name: f"{folder}/{name}" for name in CSV_FEEDS}
     for name, path in paths.items():
-        csv_io.write_csv(read_feed(spark, base_dir, name), path, single_file=False)
+        csv_io.write_csv(read_feed(spark, base_dir, name), path, single_file=False, compressed=True)
     return paths
 
 

@@ -48,16 +48,17 @@ READ_OPTIONS = {
 ROWS_PER_FILE = 500_000
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = True, compressed: bool = False) -> None:
     """Replaces ``path`` with the rows of ``df`` as header CSV.
 
     With ``single_file`` the folder holds exactly one data file; the rows are
     gathered by a final one-partition exchange, so upstream stages keep their
     parallelism. Use it for result tables, not for the raw feeds. Otherwise
-    no file has more than ROWS_PER_FILE rows.
+    no file has more than ROWS_PER_FILE rows. ``compressed`` files are gzipped,
+    which takes several times less disk; they are read like plain ones.
     """
     out = df.repartition(1).write if single_file else df.write.option("maxRecordsPerFile", ROWS_PER_FILE)
-    out.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    out.mode("overwrite").options(**WRITE_OPTIONS).csv(path, compression="gzip" if compressed else None)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:

@@ -107,3 +107,11 @@ def test_types_from_exports_in_several_files(spark, smallest_dir, scratch, monke
     kinds = {field.name: field.dataType.simpleString() for field in typed.schema}
     assert (kinds["record_id"], kinds["unit_price"], kinds["loaded_at"]) == ("bigint", "double", "timestamp")
     assert typed.count() == read_feed(spark, smallest_dir, "store_sales").count()
+
+
+def test_exported_feeds_are_gzipped(spark, smallest_dir, scratch):
+    paths = publishing.export_feeds(spark, smallest_dir, scratch)
+    for name, path in paths.items():
+        rows = csv_io.read_by_name(spark, path, FEEDS[name])
+        assert all(file.endswith(".csv.gz") for file in csv_io.read_csv(spark, path).inputFiles())
+        assert rows.exceptAll(read_feed(spark, smallest_dir, name)).isEmpty()
