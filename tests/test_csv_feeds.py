@@ -115,3 +115,13 @@ def test_exported_feeds_are_gzipped(spark, smallest_dir, scratch):
         rows = csv_io.read_by_name(spark, path, FEEDS[name])
         assert all(file.endswith(".csv.gz") for file in csv_io.read_csv(spark, path).inputFiles())
         assert rows.exceptAll(read_feed(spark, smallest_dir, name)).isEmpty()
+
+
+def test_types_of_gzipped_feeds_equal_those_of_plain_ones(spark, smallest_dir, scratch):
+    feed = read_feed(spark, smallest_dir, "product_promos")
+    for name in ("plain", "gzipped"):
+        csv_io.write_csv(feed, f"{scratch}/{name}", single_file=False, compressed=name == "gzipped")
+    plain, gzipped = (csv_io.read_by_name(spark, f"{scratch}/{name}") for name in ("plain", "gzipped"))
+    size = lambda name: sum(os.path.getsize(f"{scratch}/{name}/{file}") for file in os.listdir(f"{scratch}/{name}") if file.startswith("part-"))
+    assert gzipped.schema == plain.schema
+    assert 2 * size("gzipped") < size("plain")
