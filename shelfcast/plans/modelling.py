@@ -23,6 +23,7 @@ from shelfcast.sources import tables
 # Baseline forecasters, in tie-breaking order.
 BASELINE_MODELS = ("lag_7", "trailing_mean", "training_mean")
 TEST_KEY = ("date", "store_id", "product_id", "units_sold")
+BASELINE_INPUTS = ("units_lag_7", "units_mean_7")
 
 
 def index_categories(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,9 +92,11 @@ def _labelled_once(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled feature rows written once, for jobs that read them in two branches.
 
     The training mean and the scored test rows both come from these rows;
-    reading one written copy avoids building the features twice.
+    reading one written copy avoids building the features twice. Only the
+    columns that the baseline forecasters read are written, so Spark can leave
+    out joins that add nothing to them.
     """
-    return materialize(spark, _labelled(spark, base_dir), "labelled_features")
+    return materialize(spark, _labelled(spark, base_dir).select(*TEST_KEY, *BASELINE_INPUTS), "labelled_features")
 
 
 def training_mean_scored(labelled: DataFrame, cutoff: dt.date = DEFAULTS.cutoff) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shelfcast.plans import common
+from shelfcast.plans import common, modelling
 
 
 def _plan(df: DataFrame) -> str:
@@ -19,3 +19,7 @@ def test_features_that_need_no_covariates_skip_their_joins(spark, smallest_dir):
     rows = common.feature_table(spark, smallest_dir)
     assert "Join" not in _plan(rows.select("date", "store_id", "product_id", "units_mean_7"))
     assert "Join" in _plan(rows.select("date", "store_id", "product_id", "temperature"))
+
+
+def test_baselines_write_only_what_they_read(spark, smallest_dir):
+    assert modelling._labelled_once(spark, smallest_dir).columns == [*modelling.TEST_KEY, *modelling.BASELINE_INPUTS]
