@@ -53,13 +53,22 @@ def _part(columns: Sequence[str]):
     return F.concat_ws("/", *(F.col(c).cast("string") for c in columns))
 
 
-def write(df: DataFrame, path: str, partition_by: Sequence[str] = (), layout: str = "", keep_others: bool = False) -> None:
+def write(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    layout: str = "",
+    keep_others: bool = False,
+    order: Sequence[str] = (),
+) -> None:
     """Replaces the table at ``path`` with ``df``; with ``keep_others``, only the partitions that ``df`` has rows in.
 
     An empty ``df`` leaves an empty table with its schema (or, with
     ``keep_others``, changes nothing). The columns of ``partition_by`` must not
     be null, and together have few enough values to be listed. ``layout`` is a
     note on how rows are laid out; an update with another one is an error.
+    The rows of each partition are sorted by ``order``; neighbours that are alike
+    take less room. A large partition is written by several tasks.
     """
     spark, before = df.sparkSession, latest_write(df.sparkSession, path)
     if keep_others and before is not None and (before.layout, before.partitioned_by) != (layout, list(partition_by)):
@@ -68,7 +77,8 @@ def write(df: DataFrame, path: str, partition_by: Sequence[str] = (), layout: st
     version = f"v{number:08d}-{uuid.uuid4().hex[:12]}"
     folder = _folder(path, version)
     if partition_by:
-        df.repartition(*partition_by).write.partitionBy(*partition_by).parquet(folder)
+        dealt = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *order)
+        dealt.write.partitionBy(*partition_by).parquet(folder)
         written = spark.read.schema(df.schema).parquet(folder).select(_part(partition_by).alias("part")).distinct().collect()
         parts = [(version, r.part) for r in written]
     else:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.sources import tables, versions
 
@@ -55,3 +56,13 @@ def test_staged_copies_are_removed(spark, scratch):
         folder = copy.inputFiles()[0].removeprefix("file://")
         assert copy.count() == 5 and os.path.exists(folder)
     assert not os.path.exists(os.path.dirname(os.path.dirname(folder)))
+
+
+def test_large_partition_is_written_by_several_tasks(spark, scratch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    rows = session.range(0, 200_000, 1, 8).selectExpr("'2025-01' as month", "hash(id) as n")
+    versions.write(rows, f"{scratch}/table", ["month"], order=["n"])
+    stored = versions.read(session, f"{scratch}/table")
+    assert stored.select(F.input_file_name()).distinct().count() > 1
+    assert stored.agg(F.count("n"), F.sum("n")).first() == rows.agg(F.count("n"), F.sum("n")).first()
