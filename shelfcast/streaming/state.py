@@ -15,13 +15,17 @@ in any split, gives the same table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.cleaning import SALES_KEY, current_sales, desc, latest, pick_one, with_sale_date
+from shelfcast.operators.cleaning import SALES_KEY, current_sales, newest, with_sale_date
 from shelfcast.sources import versions
 from shelfcast.sources.tables import read_table, staged
 
+# What decides which of a key's rows is current.
+VERSION_COLUMNS = (*SALES_KEY, "record_id", "loaded_at")
 STATE_COLUMNS = (
     "date",
     "store_id",
@@ -44,6 +48,7 @@ def series_bucket(buckets: int):
 
 
 PARTITION_COLUMNS = ("month", "bucket")
+ROW_ORDER = ("store_id", "product_id", "date")
 
 
 def add_partition(rows: DataFrame, buckets: int) -> DataFrame:
@@ -51,10 +56,10 @@ def add_partition(rows: DataFrame, buckets: int) -> DataFrame:
     return rows.withColumn("month", F.date_format("date", "yyyy-MM")).withColumn("bucket", series_bucket(buckets))
 
 
-def prepare_batch(batch: DataFrame, buckets: int) -> DataFrame:
+def prepare_batch(batch: DataFrame, buckets: int, columns: Sequence[str] = STATE_COLUMNS) -> DataFrame:
     """Current state of one batch of raw feed rows, with the partition columns."""
-    cur = current_sales(batch, columns=[c for c in STATE_COLUMNS if c not in SALES_KEY])
-    return add_partition(cur.select(*STATE_COLUMNS), buckets)
+    cur = current_sales(batch, columns=[c for c in columns if c not in SALES_KEY])
+    return add_partition(cur.select(*columns), buckets)
 
 
 def winning_updates(updates: DataFrame, existing: DataFrame) -> DataFrame:
@@ -85,24 +90,24 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, buckets: int =
     none. A table keeps its number of ``buckets``: merging with another one is
     an error, as the stored rows of a key would not be found.
     """
-    layout, updates = f"{buckets} buckets", prepare_batch(batch, buckets)
+    layout = f"{buckets} buckets"
     latest_write = versions.latest_write(spark, path)
     if latest_write is None:
-        versions.write(updates, path, PARTITION_COLUMNS, layout)
+        versions.write(prepare_batch(batch, buckets), path, PARTITION_COLUMNS, layout, order=ROW_ORDER)
         return
     if latest_write.layout != layout:
         raise ValueError(f"{path} was written with {latest_write.layout}, not {buckets}; rebuild it to change the number")
     # (month, bucket) pairs are bounded by months x buckets, so broadcasting them is safe.
-    dated = with_sale_date(batch).where(F.col("date").isNotNull())
-    candidates = F.broadcast(add_partition(dated, buckets).select(*PARTITION_COLUMNS).distinct())
+    dated = add_partition(with_sale_date(batch).where(F.col("date").isNotNull()).select(*STATE_COLUMNS), buckets)
+    candidates = F.broadcast(dated.select(*PARTITION_COLUMNS).distinct())
     old = read_table(spark, path).join(candidates, list(PARTITION_COLUMNS), "left_semi")
-    with staged(spark, winning_updates(updates, old), "sales_updates") as winners:
+    # Keys and versions tell what changes, so whole rows are only moved in partitions that do change.
+    with staged(spark, winning_updates(prepare_batch(batch, buckets, VERSION_COLUMNS), old), "sales_updates") as winners:
         if winners.isEmpty():
             return
         touched = F.broadcast(winners.select(*PARTITION_COLUMNS).distinct())
-        kept = old.join(touched, list(PARTITION_COLUMNS), "left_semi")
-        merged = pick_one(kept.unionByName(winners), [*SALES_KEY], [latest("loaded_at"), desc("record_id")])
-        versions.write(merged, path, PARTITION_COLUMNS, layout, keep_others=True)
+        rows = old.unionByName(dated).join(touched, list(PARTITION_COLUMNS), "left_semi")
+        versions.write(newest(rows), path, PARTITION_COLUMNS, layout, keep_others=True, order=ROW_ORDER)
 
 
 def state_rows(spark: SparkSession, path: str) -> DataFrame:
